@@ -68,6 +68,24 @@ def ts_literal(value: _dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c: str | Column) -> Column:
+    """A timestamp_ntz wall-clock value as the instant of the same UTC wall clock.
+
+    Streaming watermarks and windows need instants; reading the wall clock
+    as UTC keeps hour and day windows independent of the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), col_of(c))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(c: str | Column) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN is treated as missing everywhere."""
     x = col_of(c)

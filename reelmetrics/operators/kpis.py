@@ -6,6 +6,9 @@ fact row, and the aggregation itself is combined map-side (a title holding a
 tenth of all viewing is reduced inside each task). Table-wide maxima used for
 normalisation are scalar subqueries over the aggregated table: Spark runs them
 once and feeds the value into the projection, with no single-task window.
+The per-key table is checkpointed first (one row per key, small next to the
+facts), so the maxima and every later use read it instead of re-running
+the fact aggregation.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from reelmetrics.contracts import (
     RETENTION_WEIGHTS,
 )
 from reelmetrics.functions.expressions import clamp, floored_days, normalize_by, ts_literal
+from reelmetrics.sources.sinks import materialize
 
 
 def _maxima(df: DataFrame, cols: list[str]):
@@ -54,6 +58,7 @@ def user_engagement_kpis(users: DataFrame, watch: DataFrame) -> DataFrame:
         F.coalesce("completed_watches", F.lit(0)).cast("bigint").alias("completed_watches"),
         *attrs,
     )
+    base = materialize(base)
     mx = _maxima(base, ["total_watches", "avg_duration"])
     w = ENGAGEMENT_WEIGHTS
     score = (
@@ -103,6 +108,7 @@ def content_performance_kpis(movies: DataFrame, watch: DataFrame, reviews: DataF
         "genre",
         "release_year",
     )
+    base = materialize(base)
     w = CONTENT_WEIGHTS
     cols = ["total_watches"] + (["avg_rating"] if rating_cols else [])
     mx = _maxima(base, cols)
@@ -139,6 +145,7 @@ def recommendation_kpis(movies: DataFrame, recs: DataFrame) -> DataFrame:
         "title",
         "genre",
     )
+    base = materialize(base)
     if has_clicks:
         mx = _maxima(base, ["times_recommended"])
         relevance = F.col("click_through_rate") * normalize_by("times_recommended", mx["times_recommended"])
@@ -188,6 +195,7 @@ def retention_raw(users: DataFrame, watch: DataFrame, as_of: _dt.datetime) -> Da
         .otherwise(F.lit(0.0))
         .cast("double"),
     )
+    base = materialize(base)
     mx = _maxima(base, ["_days_ago", "watch_frequency", "days_between_watches"])
     recency = F.when(
         F.col("last_watch").isNotNull() & (mx["_days_ago"] > 0), F.lit(1.0) - F.col("_days_ago") / mx["_days_ago"]

@@ -326,7 +326,11 @@ def rule_violations(
                 F.struct(F.lit("join_date").alias("rule_name"), F.col("v_join").alias("violations"), F.col("c_join").alias("checked")),
             )
         ).alias("r")
-    ).select("r.rule_name", F.col("r.violations").cast("bigint"), F.col("r.checked").cast("bigint"))
+    ).select(
+        F.col("r.rule_name").alias("rule_name"),
+        F.col("r.violations").cast("bigint").alias("violations"),
+        F.col("r.checked").cast("bigint").alias("checked"),
+    )
 
 
 def orphan_counts(fact: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
@@ -406,7 +410,7 @@ def quality_report(df: DataFrame, source: str, as_of: _dt.datetime, stage: str,
             ).alias("columns_above_threshold"),
         ),
     )
-    dup = one(duplicate_stats(df), F.struct("total_duplicates", "duplicate_pct", "above_threshold"))
+    dup = duplicate_stats(df).select(F.struct("total_duplicates", "duplicate_pct", "above_threshold").alias("v"))
     parts = {"missing_values": missing, "duplicates": dup}
     if numeric:
         os_ = outlier_stats(df, numeric)
@@ -455,9 +459,31 @@ def save_quality_report(report: DataFrame, root: str, source: str, stage: str, r
     return path
 
 
+REPORT_SCHEMA = (
+    "timestamp timestamp_ntz, total_records bigint, total_columns int, "
+    "missing_values struct<missing_counts: map<string, bigint>, missing_percentages: map<string, double>, "
+    "columns_above_threshold: array<struct<column: string, missing_percentage: double, above_threshold: boolean>>>, "
+    "duplicates struct<total_duplicates: bigint, duplicate_pct: double, above_threshold: boolean>, "
+    "outliers map<string, struct<outlier_count: bigint, outlier_pct: double>>, "
+    "value_distributions map<string, struct<unique_values: bigint, top_values: map<string, bigint>, "
+    "distribution: map<string, double>>>, "
+    "date_ranges map<string, struct<min_date: string, max_date: string, invalid_dates: bigint, "
+    "unique_dates: bigint, error: string>>, "
+    "source string, stage string, run_id string"
+)
+
+
 def load_reports(spark: SparkSession, root: str) -> DataFrame:
-    """All saved reports, with their source, stage and run id as columns."""
-    return spark.read.option("basePath", f"{root}/quality_reports").json(f"{root}/quality_reports/source=*/stage=*/run_id=*")
+    """All saved reports, with their source, stage and run id as columns.
+
+    Read with the fixed report schema: value maps keep keys that differ only
+    in case (' USA' and ' usa'), which schema inference would reject.
+    """
+    return (
+        spark.read.schema(REPORT_SCHEMA)
+        .option("basePath", f"{root}/quality_reports")
+        .json(f"{root}/quality_reports/source=*/stage=*/run_id=*")
+    )
 
 
 def latest_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -479,24 +505,17 @@ def report_metrics(reports: DataFrame) -> DataFrame:
             reports.select("source", F.explode(F.col("missing_values.missing_percentages")).alias("column_name", "value"))
             .select("source", F.lit("missing_pct").alias("metric"), "column_name", F.col("value").cast("double"))
         )
-    if "outliers" in reports.columns:
-        parts.append(
-            reports.where(F.col("outliers").isNotNull())
-            .select("source", F.explode(F.from_json(F.to_json("outliers"), "map<string, struct<outlier_count: bigint, outlier_pct: double>>")).alias("column_name", "s"))
-            .select("source", F.lit("outlier_pct").alias("metric"), "column_name", F.col("s.outlier_pct").cast("double").alias("value"))
-        )
-    if "value_distributions" in reports.columns:
-        parts.append(
-            reports.where(F.col("value_distributions").isNotNull())
-            .select("source", F.explode(F.from_json(F.to_json("value_distributions"), "map<string, struct<unique_values: bigint>>")).alias("column_name", "s"))
-            .select("source", F.lit("distinct_values").alias("metric"), "column_name", F.col("s.unique_values").cast("double").alias("value"))
-        )
-    if "date_ranges" in reports.columns:
-        parts.append(
-            reports.where(F.col("date_ranges").isNotNull())
-            .select("source", F.explode(F.from_json(F.to_json("date_ranges"), "map<string, struct<invalid_dates: bigint>>")).alias("column_name", "s"))
-            .select("source", F.lit("invalid_dates").alias("metric"), "column_name", F.col("s.invalid_dates").cast("double").alias("value"))
-        )
+    for col, metric, field in (
+        ("outliers", "outlier_pct", "outlier_pct"),
+        ("value_distributions", "distinct_values", "unique_values"),
+        ("date_ranges", "invalid_dates", "invalid_dates"),
+    ):
+        if col in reports.columns:
+            parts.append(
+                reports.select("source", F.explode(col).alias("column_name", "s")).select(
+                    "source", F.lit(metric).alias("metric"), "column_name", F.col(f"s.{field}").cast("double").alias("value")
+                )
+            )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

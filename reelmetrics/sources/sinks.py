@@ -92,5 +92,19 @@ def write_features(features: DataFrame, params: DataFrame, root: str, name: str,
     return {"features": f"{base}/features", "scaler": f"{base}/scaler"}
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+
+    Used where a result feeds several scalar subqueries (table-wide maxima,
+    histogram bounds), which would otherwise each recompute it. The
+    checkpoint is reliable storage, so a lost executor does not force a
+    recomputation from the sources.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd")
+    return df.checkpoint(eager=True)
+
+
 def with_literal(df: DataFrame, **values) -> DataFrame:
     return df.withColumns({k: F.lit(v) for k, v in values.items()})
