@@ -140,8 +140,16 @@ def silver_tables(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 # File columns a job needs from the dimensions when it only reads KPI inputs.
-USER_KPI_COLUMNS = ("user_id", "subscription_plan", "subscription_start_date", "country", "age", "gender", "is_active")
-MOVIE_KPI_COLUMNS = ("movie_id", "title", "genre_primary", "release_year", "duration_minutes", "rating")
+# Both the file names and the logical names are listed, so tables that already
+# use logical names keep them.
+USER_KPI_COLUMNS = (
+    "user_id", "subscription_plan", "subscription_start_date", "country", "age", "gender", "is_active",
+    "subscription_type", "join_date",
+)
+MOVIE_KPI_COLUMNS = (
+    "movie_id", "title", "genre_primary", "release_year", "duration_minutes", "rating",
+    "genre", "duration", "content_rating",
+)
 
 
 def silver_from_source(
