@@ -160,7 +160,7 @@ def bronze_layer(
     raw = layers.load_raw(spark, source_dir)
     layers.build_bronze(spark, raw, root, as_of, profile=_profiler(spark, root, as_of))
     paths = {name: sinks.layer_path(root, "bronze", f"{name}_bronze") for name in raw}
-    return _count_rows(paths, spark, "source").withColumnRenamed("source", "source")
+    return _count_rows(paths, spark, "source")
 
 
 def silver_layer(
