@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmetrics.sources.sinks import materialize
+
 
 def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Equi-join where null keys match each other (a null group is a group).
@@ -31,26 +33,40 @@ def _join_on(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inn
     return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
-def ranked_within(df: DataFrame, groups: list[str], order: list[str], rank_col: str = "_rank") -> DataFrame:
-    """Add the 0-based position of each row in ``order`` within its group.
+def _tagged_sort(df: DataFrame, groups: list[str], order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Sorted rows tagged with (partition, sequence), and per (partition, group) offsets.
 
-    A global sort by (groups, order) range-partitions the data, each row
-    takes a local sequence number inside its partition, and per (partition,
-    group) offsets -- one small row per pair -- turn it into the rank inside
-    the group. Ties keep an arbitrary but fixed order.
+    The sorted, tagged rows are checkpointed, so the range partitioning and
+    the sequence numbers are fixed once and every later read sees the same
+    positions. The offsets table has one row per (partition, group).
     """
     sorted_ = df.orderBy(*groups, *order)
-    tagged = sorted_.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"))
+    tagged = materialize(
+        sorted_.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_seq"))
+    )
     keys = ["_part", *groups]
     per_part = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_seq").alias("_seq0"))
     w = Window.partitionBy(*groups).orderBy("_part") if groups else Window.orderBy("_part")
     offsets = per_part.select(
         *keys,
+        "_c",
         "_seq0",
         F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.sum("_c").over(Window.partitionBy(*groups) if groups else Window.partitionBy()).alias("_group_n"),
     )
-    joined = _join_on(tagged, offsets, keys)
+    return tagged, offsets
+
+
+def ranked_within(df: DataFrame, groups: list[str], order: list[str], rank_col: str = "_rank") -> DataFrame:
+    """Add the 0-based position of each row in ``order`` within its group.
+
+    A global sort by (groups, order) range-partitions the data (a hot group
+    spreads over many partitions), each row takes a sequence number inside
+    its partition, and per (partition, group) offsets turn it into the rank
+    inside the group. Ties keep an arbitrary but fixed order.
+    """
+    tagged, offsets = _tagged_sort(df, groups, order)
+    joined = _join_on(tagged, offsets.drop("_c"), ["_part", *groups])
     return joined.withColumn(rank_col, F.col("_off") + F.col("_seq") - F.col("_seq0")).drop(
         "_part", "_seq", "_seq0", "_off"
     )
@@ -60,33 +76,47 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
     """Per group: ``n`` (non-null values) and each named quantile by linear interpolation.
 
     Position (n - 1) q between order statistics, as numpy's default and
-    ``percentile`` do, computed without holding a group in one task.
+    ``percentile`` do. Only the offsets table (one row per partition and
+    group) is searched for the wanted positions; the rows holding them are
+    then fetched from the sorted data with a join on (partition, sequence).
     """
     vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(
         F.col("_x").isNotNull() & ~F.isnan("_x")
     )
-    ranked = ranked_within(vals, groups, ["_x"])
+    tagged, offsets = _tagged_sort(vals, groups, ["_x"])
     n = F.col("_group_n")
     wanted = []
-    for q in probs.values():
-        pos = (n - 1) * F.lit(q)
-        wanted += [F.col("_rank") == F.floor(pos), F.col("_rank") == F.ceil(pos)]
-    keep = wanted[0]
-    for w in wanted[1:]:
-        keep = keep | w
-    picked = ranked.where(keep)
-    aggs = [F.first("_group_n").alias("n")]
     for name, q in probs.items():
         pos = (n - 1) * F.lit(q)
-        lo = F.max(F.when(F.col("_rank") == F.floor(pos), F.col("_x")))
-        hi = F.max(F.when(F.col("_rank") == F.ceil(pos), F.col("_x")))
-        frac = F.first(pos - F.floor(pos))
+        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"), F.floor(pos).alias("r")))
+        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("hi").alias("side"), F.ceil(pos).alias("r")))
+        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("frac").alias("side"), F.floor(pos).alias("r")))
+    targets = offsets.select("_part", "_c", "_seq0", "_off", "_group_n", *groups, F.explode(F.array(*wanted)).alias("t"))
+    targets = targets.where((F.col("t.r") >= F.col("_off")) & (F.col("t.r") < F.col("_off") + F.col("_c"))).select(
+        "_part",
+        (F.col("_seq0") + F.col("t.r") - F.col("_off")).alias("_seq"),
+        "_group_n",
+        F.col("t.q").alias("_q"),
+        F.col("t.side").alias("_side"),
+        F.col("t.r").alias("_r"),
+    )
+    picked = targets.join(tagged.select("_part", "_seq", *groups, "_x"), ["_part", "_seq"], "inner")
+    aggs = [F.max("_group_n").alias("n")]
+    for name, q in probs.items():
+        lo = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "lo"), F.col("_x")))
+        hi = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "hi"), F.col("_x")))
+        frac = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "frac"), (F.col("_group_n") - 1) * F.lit(q) - F.col("_r")))
         aggs.append((lo + (hi - lo) * frac).alias(name))
     if groups:
         return picked.groupBy(*groups).agg(*aggs)
     return picked.agg(*aggs)
 
 
+def first_row(df: DataFrame):
+    """The single row of a one-row aggregate, brought to the driver (a handful of scalars)."""
+    return df.first()
+
+
 def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str = "count") -> DataFrame:
     """Equal-width bins from min to max of the non-null values.
 
@@ -95,12 +125,14 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
     """
     x = F.col(value).cast("double")
     vals = df.select(x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
-    bounds = vals.agg(F.struct(F.min("_x").alias("lo"), F.max("_x").alias("hi")).alias("b")).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    bounds = first_row(vals.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi")))
+    spark = df.sparkSession
+    if bounds is None or bounds["lo"] is None:
+        return spark.createDataFrame([], f"bin int, bin_start double, bin_end double, {count_name} bigint")
+    lo, hi = F.lit(float(bounds["lo"])), F.lit(float(bounds["hi"]))
     width = (hi - lo) / F.lit(bins)
     idx = F.when(width > 0, F.least(F.floor((F.col("_x") - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0))
     counts = vals.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
-    spark = df.sparkSession
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     out = frame.join(counts, "bin", "left").select(
         "bin",
@@ -108,7 +140,7 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
         (lo + (F.col("bin") + 1) * width).alias("bin_end"),
         F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name),
     )
-    return out.where(lo.isNotNull())
+    return out
 
 
 def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
@@ -146,8 +178,8 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 def frequency_share(df: DataFrame, col: str, count_name: str = "count", share_name: str = "share") -> DataFrame:
     """Frequency of each non-null value and its share of all non-null rows."""
     counts = value_counts(df, col).withColumnRenamed("count", count_name)
-    total = df.agg(F.count(col)).scalar()
-    return counts.withColumn(share_name, F.col(count_name) / total)
+    total = first_row(df.agg(F.count(col).alias("n")))["n"]
+    return counts.withColumn(share_name, F.col(count_name) / F.lit(total))
 
 
 def is_finite(x: float) -> bool:

@@ -195,15 +195,19 @@ def backfill_duration(watch: DataFrame, runtimes: DataFrame, col: str = "watch_d
 
 
 def impute_median(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    """Fill nulls with the interpolated median of the non-null values."""
-    median = df.agg(F.median(col)).scalar()
-    return df.withColumn(out or col, F.coalesce(F.col(col), median))
+    """Fill nulls with the interpolated median of the non-null values (exact, distributed)."""
+    from reelmetrics.operators.analytics import exact_quantiles
+
+    median = exact_quantiles(df, [], col, {"m": 0.5}).first()["m"]
+    return df.withColumn(out or col, F.coalesce(F.col(col), F.lit(median).cast("double")))
 
 
 def filter_iqr(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Keep rows inside [p25 - k IQR, p75 + k IQR] with interpolated quartiles; nulls are dropped."""
-    q = df.agg(F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.75))).alias("q")).scalar()
-    p25, p75 = q.getItem(0), q.getItem(1)
+    from reelmetrics.operators.analytics import exact_quantiles
+
+    q = exact_quantiles(df, [], col, {"p25": 0.25, "p75": 0.75}).first()
+    p25, p75 = F.lit(q["p25"]).cast("double"), F.lit(q["p75"]).cast("double")
     iqr = p75 - p25
     return df.where(F.col(col).between(p25 - F.lit(k) * iqr, p75 + F.lit(k) * iqr))
 

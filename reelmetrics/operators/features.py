@@ -128,14 +128,12 @@ def fit_scaler(df: DataFrame, cols: list[str], method: str = "standard") -> Data
 
 def apply_scaler(df: DataFrame, params: DataFrame, cols: list[str]) -> DataFrame:
     """(x - center) / scale per column from a fitted parameter table; null stays null."""
-    packed = params.agg(
-        F.map_from_entries(F.collect_list(F.struct("column", F.struct("center", "scale")))).alias("p")
-    ).scalar()
+    fitted = {r["column"]: (r["center"], r["scale"]) for r in params.select("column", "center", "scale").collect()}
     out = {}
     for c in cols:
-        entry = packed.getItem(c)
+        center, scale = fitted[c]
         x = nan_to_null(F.col(c).cast("double"))
-        out[c] = (x - entry.getField("center")) / entry.getField("scale")
+        out[c] = (x - F.lit(center).cast("double")) / F.lit(scale).cast("double")
     return df.withColumns(out)
 
 

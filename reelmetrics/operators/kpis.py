@@ -4,8 +4,8 @@ Each fact table is aggregated to one row per dimension key *before* it is
 joined to the dimension, so the join moves one row per key instead of every
 fact row, and the aggregation itself is combined map-side (a title holding a
 tenth of all viewing is reduced inside each task). Table-wide maxima used for
-normalisation are scalar subqueries over the aggregated table: Spark runs them
-once and feeds the value into the projection, with no single-task window.
+normalisation come from one small aggregate over the aggregated table and enter
+the projection as literals, with no single-task window.
 The per-key table is checkpointed first (one row per key, small next to the
 facts), so the maxima and every later use read it instead of re-running
 the fact aggregation.
@@ -31,9 +31,9 @@ from reelmetrics.sources.sinks import materialize
 
 
 def _maxima(df: DataFrame, cols: list[str]):
-    """One scalar subquery holding the maxima of ``cols``; fields are named like the columns."""
-    packed = df.agg(F.struct(*[F.max(c).alias(c) for c in cols]).alias("m")).scalar()
-    return {c: packed.getField(c) for c in cols}
+    """The table-wide maxima of ``cols`` as literals (one small aggregate over the checkpointed table)."""
+    row = df.agg(*[F.max(c).alias(c) for c in cols]).first()
+    return {c: F.lit(None if row is None or row[c] is None else float(row[c])).cast("double") for c in cols}
 
 
 def user_engagement_kpis(users: DataFrame, watch: DataFrame) -> DataFrame:

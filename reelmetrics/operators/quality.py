@@ -65,7 +65,7 @@ def missing_values(df: DataFrame, threshold: float = MISSING_THRESHOLD) -> DataF
 def completeness(df: DataFrame, minimum: float = MIN_COMPLETENESS) -> DataFrame:
     """Per column: share of non-null values (NaN is null) and whether it is below the minimum."""
     mv = missing_values(df)
-    rows = df.agg(F.count(F.lit(1))).scalar()
+    rows = F.lit(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
     share = F.coalesce(F.try_divide((rows - F.col("missing_count")).cast("double"), rows), F.lit(0.0))
     return mv.select("column_name", share.alias("completeness"), (share < minimum).alias("below_minimum"))
 
@@ -89,19 +89,32 @@ def duplicate_stats(df: DataFrame, threshold: float = DUPLICATE_THRESHOLD, exclu
     )
 
 
-def _moments(df: DataFrame, cols: list[str]):
-    packed = df.agg(
-        F.struct(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.avg(F.col(c).cast("double")).alias(f"mean_{i}") for i, c in enumerate(cols)],
-            *[F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(cols)],
-        ).alias("m")
-    ).scalar()
-    return packed
+class _Moments:
+    """Mean and sample stddev per column from one aggregate, as literals."""
 
+    def __init__(self, row):
+        self.row = row
 
-def _outlier_predicate(c: str, mean, sd, z: float):
+    def getField(self, name: str):
+        value = None if self.row is None else self.row[name]
+        return F.lit(None if value is None else float(value)).cast("double")
+
+
+def _moments(df: DataFrame, cols: list[str]) -> _Moments:
+    row = df.agg(
+        *[F.avg(nan_free(c)).alias(f"mean_{i}") for i, c in enumerate(cols)],
+        *[F.stddev_samp(nan_free(c)).alias(f"sd_{i}") for i, c in enumerate(cols)],
+    ).first()
+    return _Moments(row)
+
+
+def nan_free(c: str):
     x = F.col(c).cast("double")
+    return F.when(~F.isnan(x), x)
+
+
+def _outlier_predicate(c: str, mean, sd, z: float):
+    x = nan_free(c)
     dev = F.try_divide(F.abs(x - mean), sd)
     return F.coalesce((sd > 0) & (dev > F.lit(z)), F.lit(False))
 

@@ -25,7 +25,7 @@ def first_accounts(spark: SparkSession, source_dir: str, columns: tuple[str, ...
 def impute_median_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing or invalid account ages filled with the exact median of valid ages."""
     users = first_accounts(spark, source_dir, ("age",)).withColumn("age", in_range_or_null("age", AGE_MIN, AGE_MAX))
-    median = analytics.exact_quantiles(users, [], "age", {"m": 0.5}).select("m").scalar()
+    median = F.lit(analytics.first_row(analytics.exact_quantiles(users, [], "age", {"m": 0.5}))["m"]).cast("double")
     return users.select(
         "user_id",
         F.coalesce(F.col("age"), median).alias("age_filled"),
@@ -38,9 +38,8 @@ def iqr_filter_watch_duration(spark: SparkSession, source_dir: str, k: float = 1
     watch = read_table(spark, source_dir, "watch_history").select(
         "session_id", "user_id", "movie_id", "watch_duration_minutes"
     )
-    q = analytics.exact_quantiles(watch, [], "watch_duration_minutes", {"p25": 0.25, "p75": 0.75})
-    packed = q.select(F.struct("p25", "p75")).scalar()
-    p25, p75 = packed.getField("p25"), packed.getField("p75")
+    q = analytics.first_row(analytics.exact_quantiles(watch, [], "watch_duration_minutes", {"p25": 0.25, "p75": 0.75}))
+    p25, p75 = F.lit(q["p25"]).cast("double"), F.lit(q["p75"]).cast("double")
     iqr = p75 - p25
     x = F.col("watch_duration_minutes")
     return watch.where(x.between(p25 - F.lit(k) * iqr, p75 + F.lit(k) * iqr))
