@@ -27,6 +27,16 @@ def _silver(spark, source_dir, names, as_of=DEFAULT_AS_OF, columns=_KPI_COLUMNS)
     return layers.silver_from_source(spark, source_dir, names, as_of, columns)
 
 
+def _shared_silver(spark, source_dir, names, as_of=DEFAULT_AS_OF, columns=_KPI_COLUMNS):
+    """Silver inputs for several KPI tables; the deduplicated dimensions are checkpointed once.
+
+    The viewing rows stay lazy: rescanning them is cheaper than writing a
+    copy of the largest table.
+    """
+    silver = _silver(spark, source_dir, names, as_of, columns)
+    return {k: sinks.materialize(v) if k in ("users", "movies") else v for k, v in silver.items()}
+
+
 # Bronze and silver tables -------------------------------------------------
 
 BRONZE_USER_COLUMNS = (
@@ -114,7 +124,7 @@ def retention_summary(spark: SparkSession, source_dir: str, as_of: _dt.datetime
 
 def headline_metrics(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Dashboard headline figures across engagement, content and retention."""
-    s = _silver(spark, source_dir, ("watch_history", "reviews"), as_of)
+    s = _shared_silver(spark, source_dir, ("watch_history", "reviews"), as_of)
     k1 = kpis.user_engagement_kpis(s["users"], s["watch_history"])
     k2 = kpis.content_performance_kpis(s["movies"], s["watch_history"], s["reviews"])
     k4 = kpis.retention_kpis(s["users"], s["watch_history"], as_of)
@@ -179,7 +189,7 @@ def gold_layer(
 ) -> DataFrame:
     """Build and write the four KPI tables and the gold summary; returns each table's status."""
     root = sinks.lake_root(spark, root)
-    silver = layers.silver_from_source(spark, source_dir, SOURCES, as_of)
+    silver = _shared_silver(spark, source_dir, SOURCES, as_of)
     status, _ = layers.build_gold(spark, silver, root, as_of)
     return status.select("kpi_table", "status", "row_count")
 
@@ -218,7 +228,7 @@ def gold_summary_snapshot(
 ) -> DataFrame:
     """The four KPI summaries as one (summary, metric, value, as_of) table, saved as JSON."""
     root = sinks.lake_root(spark, root)
-    silver = layers.silver_from_source(spark, source_dir, SOURCES, as_of)
+    silver = _shared_silver(spark, source_dir, SOURCES, as_of)
     builders = layers.gold_tables(silver, as_of)
     tables = {name: builders[name]() for name in KPI_TABLES}
     rows = layers.gold_summary_rows(tables, as_of)
