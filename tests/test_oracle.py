@@ -22,6 +22,12 @@ JOBS = {
     "top_genres": (dashboard_jobs.top_genres, ["rank"]),
     "duplicate_row_stats": (profile_jobs.duplicate_row_stats, ["total_rows"]),
     "orphan_counts": (profile_jobs.orphan_counts, ["source", "column_name"]),
+    "engagement_summary": (lake_jobs.engagement_summary, ["total_users"]),
+    "content_summary": (lake_jobs.content_summary, ["total_movies"]),
+    "recommendation_summary": (lake_jobs.recommendation_summary, ["total_recommendations"]),
+    "retention_summary": (lake_jobs.retention_summary, ["active_users"]),
+    "retention_by_subscription": (dashboard_jobs.retention_by_subscription, ["subscription_type"]),
+    "top_content": (dashboard_jobs.top_content, ["rank"]),
 }
 
 
