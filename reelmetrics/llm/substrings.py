@@ -7,12 +7,11 @@ is much thinner. In every string of ``length`` bytes the gram with the smallest
 hash is its anchor, so equal strings have their anchor at the same place.
 
 1. Neighbouring strings with the same anchor form one longer string. These are
-   named by hash and grouped by anchor gram. Those that occur once, around a
-   gram that occurs nowhere else, hold no repeat and drop out.
-2. Long strings that occur again are compared whole. Where one gram stands in
-   different surroundings, a repeat begins or ends, and the strings of
-   ``length`` bytes around it are compared one by one.
-3. Every compared string that also starts earlier is cut from its document.
+   named by hash and sorted by anchor gram, name and place. One whose name stands
+   earlier is cut whole. One that stands alone, around a gram that stands nowhere
+   else, holds no repeat and drops out.
+2. Where one gram stands in different surroundings, a repeat begins or ends.
+   There, the single strings of ``length`` bytes are named and compared.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ LENGTH = 100
 GRAM = 24
 #: Bytes of text that are hashed at once; a longer document is hashed alone.
 CHUNK = 1 << 19
-#: Bits in the filters that tell tasks which strings to send; their size is fixed, and wrong hits cost time only.
-FILTER_BITS = 26
+#: Rows of one gram up to which the single strings around it are compared in one task.
+MAX_TOGETHER = 10_000
 
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -129,84 +128,98 @@ def _chunks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[np.n
             yield np.array(ids, np.int64), Chunk(texts, length)
 
 
-def _bit(x: np.ndarray) -> np.ndarray:
-    return (_mixed(x.view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+_NAMED = "gram bigint, name bigint, doc_id bigint, first int, after int, again boolean"
 
 
-def _place(doc_id: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return (_mixed(doc_id.view(np.uint64)) + at.astype(np.uint64)).view(np.int64)
+def _named(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Long strings of every document; ``again`` if the name stands earlier in the chunk.
 
-
-def _filter(keys: DataFrame) -> np.ndarray:
-    """A set bit for every key (one bigint column), in words of 64 bits."""
-
-    def bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            bit = np.unique(_bit(batch.iloc[:, 0].to_numpy(np.int64)))
-            yield pd.DataFrame({"word": bit >> 6, "bits": (np.uint64(1) << (bit & 63).astype(np.uint64)).view(np.int64)})
-
-    words = keys.mapInPandas(bits, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out
-
-
-def _passes(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = _bit(keys)
-    return (words[bit >> 6] >> (bit & 63) & 1).astype(bool)
-
-
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    Such rows need no comparison, so they get a gram of their own. However often
+    a string repeats, each chunk sends it to be compared once.
+    """
+    for ids, chunk in _chunks(batches, length):
+        s = chunk.strings()
+        again = np.ones(len(s.name), bool)
+        again[np.unique(s.name, return_index=True)[1]] = False
+        first = s.first - chunk.starts[s.doc]
+        own = _mixed(ids[s.doc].view(np.uint64) * np.uint64(_BASE) + first.astype(np.uint64)).view(np.int64)
+        yield pd.DataFrame(
+            {
+                "gram": np.where(again, own, s.gram),
+                "name": s.name,
+                "doc_id": ids[s.doc],
+                "first": first,
+                "after": first + s.last - s.first + length,
+                "again": again,
+            }
+        )
+
+
+def _compared(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Spans of single strings that stand earlier; rows come sorted by ``gram``, document and place."""
+    gram, seen = None, np.zeros(0, np.int64)
+    for batch in batches:
+        if not len(batch):
+            continue
+        size = batch["names"].map(len).to_numpy()
+        name = np.concatenate(batch["names"].to_numpy())
+        row = np.repeat(np.arange(len(batch)), size)
+        at = batch["first"].to_numpy()[row] + np.arange(len(name)) - np.repeat(np.cumsum(size) - size, size)
+        known = np.ones(len(name), bool)
+        known[np.unique(name, return_index=True)[1]] = False
+        known |= np.isin(name, seen)
+        last = batch["gram"].iloc[-1]
+        of_last = name[(batch["gram"].to_numpy() == last)[row]]
+        seen = np.union1d(seen, of_last) if last == gram else np.unique(of_last)
+        gram = last
+        # Neighbouring strings of one row make one span.
+        hit = np.flatnonzero(known)
+        if len(hit):
+            new = np.flatnonzero(np.concatenate([[True], (hit[1:] != hit[:-1] + 1) | (row[hit[1:]] != row[hit[:-1]])]))
+            end = np.concatenate([new[1:], [len(hit)]]) - 1
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[row[hit[new]]], "first": at[hit[new]], "after": at[hit[end]] + length})
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, max_together: int | None = None) -> DataFrame:
     """``(doc_id, first, after)`` of strings of at least ``length`` bytes that also start earlier.
 
-    ``docs`` holds ``doc_id`` and ``text`` without nulls. Spans overlap, and
-    together cover exactly the bytes that such strings cover.
+    ``docs`` holds ``doc_id`` and ``text`` without nulls. Spans may overlap, and
+    together cover exactly the bytes that such strings cover. Around a gram with
+    more than ``max_together`` rows (``MAX_TOGETHER``), each single string is sent on by its own name.
     """
-
-    sent = docs.sparkSession.sparkContext.broadcast
-
-    def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, chunk in _chunks(batches, length):
-            s = chunk.strings()
-            _, at, copies = np.unique(s.name, return_index=True, return_counts=True)
-            doc = s.doc[at]
-            yield pd.DataFrame(
-                {"gram": s.gram[at], "name": s.name[at], "doc_id": ids[doc], "first": s.first[at] - chunk.starts[doc], "repeats": copies > 1}
-            )
-
-    # Rows of one gram meet in one task, but at most one for each name and chunk.
-    groups = (
-        docs.mapInPandas(named, "gram bigint, name bigint, doc_id bigint, first int, repeats boolean")
+    by_gram = Window.partitionBy("gram")
+    strings = written(
+        docs.mapInPandas(lambda batches: _named(batches, length), _NAMED)
+        .withColumn("again", F.col("again") | (F.row_number().over(Window.partitionBy("gram", "name").orderBy("doc_id", "first")) > 1))
+        .withColumn("edge", ~F.col("again") & (F.min("name").over(by_gram) != F.max("name").over(by_gram)))
+        .withColumn("crowded", F.count("*").over(by_gram) > (max_together or MAX_TOGETHER))
+        .where("again OR edge")
+        .drop("name")
+    )
+    edges = strings.where("edge").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "after", "crowded")).alias("edge"))
+
+    @F.pandas_udf("array<struct<gram:bigint,first:int,names:array<bigint>>>")
+    def single(texts: pd.Series, grams: pd.Series, firsts: pd.Series, afters: pd.Series, crowded: pd.Series) -> pd.Series:
+        out = []
+        for text, *columns in zip(texts, grams, firsts, afters, crowded):
+            chunk, rows = Chunk([text.encode()], length), []
+            for gram, first, after, alone in zip(*columns):
+                names = chunk.hashes(np.arange(first, min(after, chunk.sizes[0]) - length + 1), length).view(np.int64)
+                if alone:
+                    rows += [{"gram": n, "first": first + i, "names": [n]} for i, n in enumerate(names.tolist())]
+                else:
+                    rows.append({"gram": gram, "first": first, "names": names})
+            out.append(rows)
+        return pd.Series(out)
+
+    found = (
+        docs.join(edges, "doc_id")
+        .select("doc_id", F.inline(single("text", *(F.col(f"edge.{c}") for c in ("gram", "first", "after", "crowded")))))
         .repartition("gram")
-        .groupBy("gram", "name")
-        .agg(F.min(F.struct("doc_id", "first")).alias("place"), (F.max("repeats") | (F.count("*") > 1)).alias("repeats"))
-        .withColumn("edge", F.count("*").over(Window.partitionBy("gram")) > 1)
+        .sortWithinPartitions("gram", "doc_id", "first")
+        .mapInPandas(lambda batches: _compared(batches, length), "doc_id bigint, first int, after int")
     )
-    telling = written(groups.where("repeats OR edge").select("name", "place.*", "repeats", "edge"))
-
-    @F.pandas_udf("bigint")
-    def place(doc_id: pd.Series, first: pd.Series) -> pd.Series:
-        return pd.Series(_place(doc_id.to_numpy(np.int64), first.to_numpy(np.int64)))
-
-    repeated = sent(_filter(telling.where("repeats").select("name")))
-    edges = sent(_filter(telling.where("edge").select(place("doc_id", "first"))))
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, chunk in _chunks(batches, length):
-            s = chunk.strings()
-            whole = _passes(repeated.value, s.name)
-            split = _passes(edges.value, _place(ids[s.doc], s.first - chunk.starts[s.doc]))
-            count = (s.last - s.first + 1)[split]
-            first = np.repeat(s.first[split] - np.cumsum(count) + count, count) + np.arange(count.sum())
-            doc = np.concatenate([s.doc[whole], np.repeat(s.doc[split], count)])
-            start = np.concatenate([s.first[whole], first]) - chunk.starts[doc]
-            size = np.concatenate([(s.last - s.first)[whole] + length, np.full(len(first), length)])
-            name = np.concatenate([s.name[whole], chunk.hashes(first, length).view(np.int64)])
-            yield pd.DataFrame({"name": name, "doc_id": ids[doc], "first": start, "after": start + size})
-
-    strings = written(docs.mapInPandas(compared, "name bigint, doc_id bigint, first int, after int"))
-    earliest = written(strings.groupBy("name").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return strings.join(earliest, "name").where(F.struct("doc_id", "first") != F.col("earliest")).select("doc_id", "first", "after")
+    return strings.where("again").select("doc_id", "first", "after").union(written(found))
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

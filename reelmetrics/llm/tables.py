@@ -14,13 +14,22 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_plain(spark, source_dir, "documents")
 
 
+#: Lets Spark delete the shuffle files of a query as soon as its result is written.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame) -> DataFrame:
     """Write a table once under the shared folder and read it back.
 
-    Later stages then start from files that outlive any executor, and Spark
-    knows the table's true size when it chooses a join.
+    Later stages then start from files that outlive any executor, Spark knows
+    the table's true size when it chooses a join, and local disks are free again.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
