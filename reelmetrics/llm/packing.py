@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 from zlib import crc32
 
@@ -28,8 +29,8 @@ from reelmetrics.llm.tables import documents, written
 #: One kind of sequence: how many are alike, and ``(length, copies)`` of the pieces in each.
 Pattern = tuple[int, tuple[tuple[int, int], ...]]
 
-#: Steps after which the search for a better plan stops, and fillings compared at each.
-MAX_STEPS = 1_000
+#: Pieces that the search for a better plan tries in all, and fillings compared for each sequence.
+MAX_TRIED = 100_000
 MAX_FILLINGS = 16
 #: Pieces of one length that are ranked together.
 RANKED_TOGETHER = 500_000
@@ -62,8 +63,8 @@ def best_fit(counts: np.ndarray) -> list[Pattern]:
     return [pattern for patterns in open_bins.values() for pattern in patterns]
 
 
-def fillings(counts: np.ndarray, space: int, waste: int) -> Iterator[tuple[int, ...]]:
-    """Lengths that fill ``space`` but for ``waste`` at most, longest first.
+def fillings(counts: np.ndarray, space: int, waste: int, tries: Iterator[int]) -> Iterator[tuple[int, ...]]:
+    """Lengths that fill ``space`` but for ``waste`` at most, longest first, until ``tries`` end.
 
     Dominated fillings are left out: none leaves room for a further piece.
     """
@@ -72,15 +73,15 @@ def fillings(counts: np.ndarray, space: int, waste: int) -> Iterator[tuple[int,
         if space <= waste:
             yield ()
         return
-    for length in map(int, lengths[::-1]):
+    for length, _ in zip(map(int, lengths[::-1]), tries):
         rest = counts[: length + 1].copy()
         rest[length] -= 1
-        for more in fillings(rest, space - length, waste):
+        for more in fillings(rest, space - length, waste, tries):
             if space - length - sum(more) < lengths[0] or not rest[lengths[0]]:
                 yield (length, *more)
 
 
-def complete(counts: np.ndarray, sequences: int) -> list[Pattern] | None:
+def complete(counts: np.ndarray, sequences: int, tries: Iterator[int]) -> list[Pattern] | None:
     """A plan of at most ``sequences`` sequences, or none if the search finds no such plan."""
     size = len(counts) - 1
     slack = sequences * size - int(np.arange(size + 1) @ counts)
@@ -91,7 +92,7 @@ def complete(counts: np.ndarray, sequences: int) -> list[Pattern] | None:
         longest = int(np.flatnonzero(left)[-1])
         others = left.copy()
         others[longest] -= 1
-        found = islice(fillings(others, size - longest, slack), MAX_FILLINGS)
+        found = islice(fillings(others, size - longest, slack, tries), MAX_FILLINGS)
         for filling in sorted(set(found), key=sum, reverse=True):
             length, copies = np.unique([longest, *filling], return_counts=True)
             waste = size - longest - sum(filling)
@@ -103,13 +104,11 @@ def complete(counts: np.ndarray, sequences: int) -> list[Pattern] | None:
     if not counts.any():
         return []
     path, chosen = [options(counts, slack)], []
-    for _ in range(MAX_STEPS + int(np.count_nonzero(counts))):
+    while path:
         step = next(path[-1], None)
         if step is None:
             path.pop()
-            if not path:
-                return None
-            chosen.pop()
+            chosen = chosen[:-1]
             continue
         left, slack, pattern = step
         chosen.append(pattern)
@@ -125,7 +124,8 @@ def plan(counts: np.ndarray) -> list[Pattern]:
     best = best_fit(counts)
     used = sum(alike for alike, _ in best)
     fewest = -(-int(np.arange(size + 1) @ counts) // size)
-    while used > fewest and (better := complete(counts, used - 1)) is not None:
+    tries = iter(range(MAX_TRIED))
+    while used > fewest and (better := complete(counts, used - 1, tries)) is not None:
         best, used = better, sum(alike for alike, _ in better)
     return best
 
@@ -152,13 +152,13 @@ class Places:
 
 
 class SpacedEncoder:
-    """Token ids as little-endian bytes, for tokenizers that drop white space.
+    """Token ids as little-endian bytes, for tokenizers that drop case and white space.
 
     Such a tokenizer gives a text the ids of its parts between spaces, one
     after the other, so the ids of frequent parts are kept.
     """
 
-    MAX_CHARACTERS = 16_000_000
+    MAX_CHARACTERS = 32_000_000
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -166,22 +166,28 @@ class SpacedEncoder:
         self.characters = 0
 
     def encode(self, text: str) -> bytes:
-        parts = text.replace("\n", " ").split(" ")
+        parts = text.encode().lower().decode().replace("\n", " ").split(" ")
         if self.characters > self.MAX_CHARACTERS:
             self.known, self.characters = {}, 0
-        for part in set(parts) - self.known.keys():
+        for part in {p for p in parts if p not in self.known}:
             self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
             self.characters += len(part) + 20
         return b"".join(map(self.known.__getitem__, parts))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> SpacedEncoder:
+    """One encoder per Python worker, whose tasks share what it knows."""
+    return SpacedEncoder(Tokenizer.from_str(tokenizer_json))
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents as token ids with ``end_id`` behind, cut into pieces of ``max_length``."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = SpacedEncoder(Tokenizer.from_str(shared.value))
+        encoder = _encoder(shared.value)
         end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
             cut = []
@@ -200,7 +206,8 @@ def pack(docs: DataFrame, tokenizer_json: str, max_length: int = 4096, end_id: i
     Also returns ``piece``, ``start`` and ``length`` in tokens of the document,
     and ``ids_crc32`` over the ids as little-endian 32-bit numbers. A null or
     empty text is a piece of one token. Sequences are filled from offset 0
-    without gaps. The tokenizer must drop white space.
+    without gaps. The tokenizer must drop case and
+    white space.
     """
     pieces = written(token_pieces(docs, tokenizer_json, max_length, end_id, doc_id, text))
     counts = np.zeros(max_length + 1, np.int64)
