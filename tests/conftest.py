@@ -6,6 +6,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+# Python workers import the package too, from wherever the tests were started.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    filter(None, [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH")])
+)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (and the odd-rows copy beside them)."""
