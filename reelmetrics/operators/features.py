@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from reelmetrics.functions.expressions import floored_days, nan_to_null, ts_literal
 from reelmetrics.operators import analytics
 
-VOCABULARY_LIMIT = 1000
-
 
 def temporal_features(df: DataFrame, as_of: _dt.datetime, join_col: str = "join_date", pay_col: str = "last_payment_date") -> DataFrame:
     """Tenure in days, days since last payment, and join month, weekday (Monday 0) and quarter."""
@@ -33,16 +31,9 @@ def temporal_features(df: DataFrame, as_of: _dt.datetime, join_col: str = "join_
     )
 
 
-def vocabulary(df: DataFrame, col: str, limit: int = VOCABULARY_LIMIT) -> list[str]:
-    """Distinct non-null values in code-point order.
-
-    The vocabulary decides the output schema, so it must reach the driver;
-    a column with more than ``limit`` values is refused rather than cut.
-    """
-    values = [r[0] for r in df.where(F.col(col).isNotNull()).select(F.col(col).cast("string")).distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{col}: more than {limit} distinct values; one-hot encoding would not fit a schema")
-    return sorted(values)
+def vocabulary(df: DataFrame, col: str) -> list[str]:
+    """Distinct non-null values in code-point order; they decide the output schema, so they reach the driver."""
+    return sorted(r[0] for r in df.where(F.col(col).isNotNull()).select(F.col(col).cast("string")).distinct().collect())
 
 
 def one_hot_encode(df: DataFrame, cols: list[str], drop_first: bool = True, unique_names: bool = False) -> DataFrame:

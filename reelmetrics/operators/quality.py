@@ -383,17 +383,13 @@ def layer_quality_summary(df: DataFrame, name: str, exclude=METADATA_COLUMNS) ->
 
 # The nested report ------------------------------------------------------
 
-REPORT_DISTRIBUTION_CAP = 100
-REPORT_INDEX_CAP = 100
-
 
 def quality_report(df: DataFrame, source: str, as_of: _dt.datetime, stage: str, run: str) -> DataFrame:
     """One nested row: counts, missing values, duplicates, outliers, distributions and date ranges.
 
     The profiled columns come from the source's contract (logical names on
-    bronze, file names on raw tables). Unbounded lists (outlier indices, the
-    full distribution) are capped in the report; ``outlier_rows`` and
-    ``value_distributions`` give them in full.
+    bronze, file names on raw tables). Distributions are complete; which rows
+    are outliers is told by ``outlier_rows``.
     """
     from reelmetrics.contracts import CONTRACTS, RAW_PROFILE_CATEGORICAL, RAW_PROFILE_DATES, RAW_PROFILE_NUMERIC
 
@@ -434,7 +430,7 @@ def quality_report(df: DataFrame, source: str, as_of: _dt.datetime, stage: str,
             ),
         )
     if categorical:
-        vd = value_distributions(df, categorical).where(F.col("rank") <= REPORT_DISTRIBUTION_CAP)
+        vd = value_distributions(df, categorical)
         per_col = vd.groupBy("column_name").agg(
             F.first("distinct_values").alias("unique_values"),
             F.map_from_entries(F.collect_list(F.when(F.col("is_top5"), F.struct("value", "value_count")))).alias("top_values"),

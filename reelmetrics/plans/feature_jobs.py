@@ -38,7 +38,7 @@ def temporal_features(spark: SparkSession, source_dir: str, as_of: _dt.datetime
 def one_hot_encode_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plan and gender one-hot encoded, dropping the first value of each."""
     users = first_accounts(spark, source_dir, tuple(CATEGORICAL))
-    return features.one_hot_encode(users, CATEGORICAL)
+    return features.one_hot_encode(users, CATEGORICAL, unique_names=True)
 
 
 def label_encode_users(spark: SparkSession, source_dir: str) -> DataFrame:

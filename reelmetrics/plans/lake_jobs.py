@@ -37,6 +37,13 @@ def _shared_silver(spark, source_dir, names, as_of=DEFAULT_AS_OF, columns=_KPI_C
     return {k: sinks.materialize(v) if k in ("users", "movies") else v for k, v in silver.items()}
 
 
+def _saved(df: DataFrame, root: str | None, layer: str, table: str) -> DataFrame:
+    """Write a table of a layer and return it as read back."""
+    path = sinks.layer_path(sinks.lake_root(df.sparkSession, root), layer, table)
+    sinks.write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Bronze and silver tables -------------------------------------------------
 
 BRONZE_USER_COLUMNS = (
@@ -48,17 +55,17 @@ BRONZE_WATCH_COLUMNS = (
 )
 
 
-def bronze_users(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Bronze accounts: every row, logical names, parsed join date, upper-cased country, valid ages."""
+def bronze_users(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Write and return bronze accounts: every row, logical names, parsed join date, upper-cased country, valid ages."""
     raw = layers.load_raw(spark, source_dir, ("users",))
-    return drop_position(layers.bronze_table(raw["users"], "users", as_of)).select(*BRONZE_USER_COLUMNS)
+    return _saved(drop_position(layers.bronze_table(raw["users"], "users", as_of)), root, "bronze", "users").select(*BRONZE_USER_COLUMNS)
 
 
-def bronze_watch_history(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Bronze viewing rows: every row, a completion flag against the first catalogue runtime, row ids."""
+def bronze_watch_history(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Write and return bronze viewing rows: every row, a completion flag against the first catalogue runtime, row ids."""
     raw = layers.load_raw(spark, source_dir, ("watch_history", "movies"))
     df = layers.bronze_table(raw["watch_history"], "watch_history", as_of, raw["movies"])
-    return drop_position(df).select(*BRONZE_WATCH_COLUMNS)
+    return _saved(drop_position(df), root, "bronze", "watch_history").select(*BRONZE_WATCH_COLUMNS)
 
 
 def silver_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,44 +89,60 @@ def silver_watch_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # KPI tables ----------------------------------------------------------------
 
 
-def user_engagement_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-user engagement KPIs."""
+def _user_engagement_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir, ("watch_history",))
     return kpis.user_engagement_kpis(s["users"], s["watch_history"])
 
 
-def content_performance_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-title content performance KPIs."""
+def _content_performance_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir, ("watch_history", "reviews"))
     return kpis.content_performance_kpis(s["movies"], s["watch_history"], s["reviews"])
 
 
-def recommendation_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-title recommendation KPIs."""
+def _recommendation_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir, ("recommendation_logs",))
     return kpis.recommendation_kpis(s["movies"], s["recommendation_logs"])
 
 
-def retention_kpis(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Per-user retention KPIs as of ``as_of``."""
+def _retention_kpis(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     s = _silver(spark, source_dir, ("watch_history",), as_of)
     return kpis.retention_kpis(s["users"], s["watch_history"], as_of)
 
 
+def user_engagement_kpis(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per-user engagement KPIs, saved as a gold table."""
+    return _saved(_user_engagement_kpis(spark, source_dir), root, "gold", "user_engagement_kpis")
+
+
+def content_performance_kpis(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per-title content performance KPIs, saved as a gold table."""
+    return _saved(_content_performance_kpis(spark, source_dir), root, "gold", "content_performance_kpis")
+
+
+def recommendation_kpis(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per-title recommendation KPIs, saved as a gold table."""
+    return _saved(_recommendation_kpis(spark, source_dir), root, "gold", "recommendation_kpis")
+
+
+def retention_kpis(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Per-user retention KPIs as of ``as_of``, saved as a gold table."""
+    return _saved(_retention_kpis(spark, source_dir, as_of), root, "gold", "retention_kpis")
+
+
 def engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.engagement_summary(user_engagement_kpis(spark, source_dir))
+    return kpis.engagement_summary(_user_engagement_kpis(spark, source_dir))
 
 
 def content_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.content_summary(content_performance_kpis(spark, source_dir))
+    return kpis.content_summary(_content_performance_kpis(spark, source_dir))
 
 
 def recommendation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.recommendation_summary(recommendation_kpis(spark, source_dir))
+    return kpis.recommendation_summary(_recommendation_kpis(spark, source_dir))
 
 
 def retention_summary(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return kpis.retention_summary(retention_kpis(spark, source_dir, as_of))
+    return kpis.retention_summary(_retention_kpis(spark, source_dir, as_of))
 
 
 def headline_metrics(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
