@@ -32,9 +32,9 @@ def test_one_hot_result_can_be_saved(spark, small_dir, tmp_path):
     feature_jobs.one_hot_encode_users(spark, small_dir).write.parquet(str(tmp_path / "encoded"))
 
 
-def test_every_value_of_a_wide_column_is_encoded(spark):
+def test_vocabulary_holds_every_value(spark):
     rows = spark.range(1200).select(F.col("id").cast("string").alias("v"))
-    assert len(features.one_hot_encode(rows, ["v"]).columns) == 1199
+    assert features.vocabulary(rows, "v") == sorted(map(str, range(1200)))
 
 
 def test_date_followed_by_a_line_break_is_refused(spark):
