@@ -20,6 +20,8 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +34,8 @@ Pattern = tuple[int, tuple[tuple[int, int], ...]]
 #: Pieces that the search for a better plan tries in all, and fillings compared for each sequence.
 MAX_TRIED = 100_000
 MAX_FILLINGS = 16
+#: Characters of text that are encoded at once.
+ENCODED_TOGETHER = 1_000_000
 #: Pieces of one length that are ranked together.
 RANKED_TOGETHER = 500_000
 
@@ -152,27 +156,53 @@ class Places:
 
 
 class SpacedEncoder:
-    """Token ids as little-endian bytes, for tokenizers that drop case and white space.
+    """Token ids of texts, for tokenizers that drop case and white space and end tokens where letters end.
 
-    Such a tokenizer gives a text the ids of its parts between spaces, one
-    after the other, so the ids of frequent parts are kept.
+    Such a tokenizer gives a text the ids of its parts, one after the other, so
+    each distinct part is encoded once and remembered.
     """
 
-    MAX_CHARACTERS = 32_000_000
+    MAX_CHARACTERS = 12_000_000
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.control = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
-    def encode(self, text: str) -> bytes:
-        parts = text.encode().lower().decode().replace("\n", " ").split(" ")
+    def _part_ids(self, part: str) -> bytes:
+        # Nothing comes between words of a to z and the model, which is much faster on its own.
+        if part.isascii() and part.isalpha() and part.islower():
+            ids = [token.id for token in self.tokenizer.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+    def _parts(self, texts: list[str]) -> pa.Array:
+        """Texts cut at spaces and behind words; case is kept where a control string may stand."""
+        whole = pa.array(texts, pa.large_string())
+        cut = pc.replace_substring_regex(pc.ascii_lower(whole), r"([a-z])([!-/:-@\[-`{-~])", r"\1 \2")
+        for control in self.control:
+            cut = pc.if_else(pc.match_substring(whole, control), whole, cut)
+        return pc.split_pattern(pc.replace_substring(cut, "\n", " "), " ")
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        parts = self._parts(texts)
+        coded = parts.values.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if self.characters > self.MAX_CHARACTERS:
             self.known, self.characters = {}, 0
-        for part in {p for p in parts if p not in self.known}:
-            self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-            self.characters += len(part) + 20
-        return b"".join(map(self.known.__getitem__, parts))
+        for part in distinct:
+            if part not in self.known:
+                self.known[part] = self._part_ids(part)
+                self.characters += len(part) + 20
+        ids = [self.known[part] for part in distinct]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        part = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(size[part])])
+        place = np.repeat((np.cumsum(size) - size)[part] - ends[:-1], size[part]) + np.arange(ends[-1])
+        return np.split(np.frombuffer(b"".join(ids), "<u4")[place], ends[parts.offsets.to_numpy()[1:-1]])
 
 
 @lru_cache(maxsize=1)
@@ -188,13 +218,14 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
     @F.pandas_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(shared.value)
-        end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
             cut = []
-            for t in texts:
-                ids = encoder.encode(t or "") + end
-                parts = [ids[at : at + 4 * max_length] for at in range(0, len(ids), 4 * max_length)]
-                cut.append([{"piece": i, "start": i * max_length, "length": len(p) // 4, "ids_crc32": crc32(p)} for i, p in enumerate(parts)])
+            texts = texts.fillna("")
+            for _, some in texts.groupby(texts.str.len().cumsum() // ENCODED_TOGETHER):
+                for ids in encoder.encode(some.tolist()):
+                    ids = np.append(ids, np.uint32(end_id))
+                    parts = [ids[at : at + max_length] for at in range(0, len(ids), max_length)]
+                    cut.append([{"piece": i, "start": i * max_length, "length": len(p), "ids_crc32": crc32(p)} for i, p in enumerate(parts)])
             yield pd.Series(cut)
 
     return docs.select(F.col(doc_id), pieces(F.col(text)).alias("pieces")).select(doc_id, F.inline("pieces"))
