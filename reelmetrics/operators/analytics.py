@@ -131,7 +131,10 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
         return spark.createDataFrame([], f"bin int, bin_start double, bin_end double, {count_name} bigint")
     lo, hi = F.lit(float(bounds["lo"])), F.lit(float(bounds["hi"]))
     width = (hi - lo) / F.lit(bins)
-    idx = F.when(width > 0, F.least(F.floor((F.col("_x") - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0))
+    # The division may round an edge value into the neighbouring bin, so the edges decide.
+    near = F.floor((F.col("_x") - lo) / width)
+    exact = near + (F.col("_x") >= lo + (near + 1) * width).cast("int") - (F.col("_x") < lo + near * width).cast("int")
+    idx = F.when(width > 0, F.least(exact, F.lit(bins - 1))).otherwise(F.lit(0))
     counts = vals.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     out = frame.join(counts, "bin", "left").select(

@@ -496,11 +496,10 @@ def load_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The most recent report per source (greatest run id, bronze stage over raw within a run)."""
-    reports = load_reports(spark, root)
-    stage_rank = F.when(F.col("stage") == "bronze", 1).otherwise(0)
-    w = Window.partitionBy("source").orderBy(F.desc("run_id"), F.desc(stage_rank))
-    return reports.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """The report saved last for each source; among reports saved at once, the greatest run id and stage."""
+    reports = load_reports(spark, root).withColumn("saved_at", F.col("_metadata.file_modification_time"))
+    w = Window.partitionBy("source").orderBy(F.desc("saved_at"), F.desc("run_id"), F.desc("stage"))
+    return reports.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "saved_at")
 
 
 def report_metrics(reports: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.contracts import AGE_MAX, AGE_MIN, DEFAULT_AS_OF
-from reelmetrics.functions.expressions import in_range_or_null
+from reelmetrics.functions.expressions import in_range_or_null, nan_to_null
 from reelmetrics.operators import analytics, clean, kpis
 from reelmetrics.plans import layers
 from reelmetrics.sources.tables import read_table
@@ -77,7 +77,7 @@ def join_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 def avg_duration_by_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean watch duration and watch count per plan (a null plan is its own row)."""
     return watch_enriched(spark, source_dir).groupBy("subscription_type").agg(
-        F.avg("watch_duration_minutes").alias("avg_watch_duration"),
+        F.avg(nan_to_null("watch_duration_minutes")).alias("avg_watch_duration"),
         F.count(F.lit(1)).alias("watch_count"),
     )
 
@@ -101,7 +101,7 @@ def watches_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 def completion_by_genre(spark: SparkSession, source_dir: str, k: int = TOP_N) -> DataFrame:
     """Genres with the highest completion rate."""
     w = watch_enriched(spark, source_dir).where(F.col("genre").isNotNull())
-    w = w.withColumn("completed", clean.completed_flag("watch_duration_minutes", "duration"))
+    w = w.withColumn("completed", clean.completed_flag(nan_to_null("watch_duration_minutes"), "duration"))
     rates = w.groupBy("genre").agg(F.avg("completed").alias("completion_rate"))
     return analytics.top_k(rates, k, [F.desc("completion_rate"), F.asc("genre")]).select("rank", "genre", "completion_rate")
 

@@ -220,6 +220,15 @@ def _with_positions_from_ids(bronze: dict[str, DataFrame]) -> dict[str, DataFram
     return out
 
 
+#: Dimension and fact that each KPI table is about.
+KPI_INPUTS = {
+    "user_engagement_kpis": ("users", "watch_history"),
+    "content_performance_kpis": ("movies", "watch_history"),
+    "recommendation_kpis": ("movies", "recommendation_logs"),
+    "retention_kpis": ("users", "watch_history"),
+}
+
+
 def build_gold(
     spark: SparkSession, silver: dict[str, DataFrame], root: str, as_of: _dt.datetime
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -227,7 +236,7 @@ def build_gold(
 
     Returns a status table (kpi_table, status, row_count) and the KPI tables
     that were written. A failing KPI is reported as 'failed' and does not
-    stop the others; an empty dimension or fact gives 'empty'.
+    stop the others; an empty dimension or fact gives an 'empty' table.
     """
     builders = gold_tables(silver, as_of)
     written: dict[str, DataFrame] = {}
@@ -235,10 +244,13 @@ def build_gold(
     for name in KPI_TABLES:
         path = sinks.layer_path(root, "gold", name)
         try:
-            sinks.write_table(builders[name](), path)
+            table = builders[name]()
+            if any(silver[source].isEmpty() for source in KPI_INPUTS[name]):
+                table = table.limit(0)
+            sinks.write_table(table, path)
             written[name] = spark.read.parquet(path)
         except Exception as exc:
-            failures[name] = f"{type(exc).__name__}: {exc}"[:500]
+            failures[name] = f"{type(exc).__name__}: {exc}"
     statuses = []
     for name in KPI_TABLES:
         if name in written:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FILE_COL = "_file_path"
 ROW_COL = "_row_index"
@@ -69,63 +70,66 @@ def add_row_id(df: DataFrame, name: str = "bronze_id") -> DataFrame:
     )
 
 
+NULL_TOKENS = ("", "NA", "N/A", "null", "NULL", "NaN", "nan", "None")
+#: Types a text column may turn out to have, the first that fits all its values.
+INFERRED_TYPES = ("bigint", "double", "timestamp_ntz")
+
+
 def read_csv_table(
     spark: SparkSession,
     path: str,
     schema: str | None = None,
-    null_tokens: tuple[str, ...] = ("", "NA", "N/A", "null", "NULL", "NaN", "nan", "None"),
+    null_tokens: tuple[str, ...] = NULL_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """A headed CSV file or folder; common null tokens become null.
+    """A headed CSV file or folder; null tokens become null in columns of any type.
 
-    Without ``schema`` types are inferred from the data. Quoted fields may
-    span lines and use doubled quotes.
+    Columns named in ``schema`` get the types given there, where a value that
+    does not fit becomes null. Other types are inferred from all values that are
+    not null. Quoted fields use doubled quotes; they may span lines with
+    ``multi_line``, which reads each file in one task.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    df = reader.csv(path)
-    out = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if field.dataType.simpleString() == "string":
-            c = F.when(~c.isin(*null_tokens), c)
-        elif field.dataType.simpleString() in ("double", "float"):
-            c = F.when(~F.isnan(c), c)
-        out.append(c.alias(field.name))
-    return df.select(*out)
-
-
-def read_json_table(spark: SparkSession, path: str, orient: str = "records", schema: str | None = None) -> DataFrame:
-    """A JSON table.
-
-    ``records``: an array of objects per file, or one object per line.
+    text = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path)
+    cells = text.select(*(F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) for c in text.columns))
+    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)} if schema else {}
+    open_columns = [c for c in cells.columns if c not in types]
+    if open_columns:
+        types |= _inferred_types(cells, open_columns)
+    return cells.select(*(F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in cells.columns))
+
+
+def _inferred_types(cells: DataFrame, columns: list[str]) -> dict[str, str]:
+    """The narrowest type that holds all values of each text column."""
+    tests = {"boolean": lambda c: F.lower(c).isin("true", "false")}
+    tests |= {t: lambda c, t=t: c.try_cast(t).isNotNull() for t in INFERRED_TYPES}
+    fits = cells.agg(
+        *(F.bool_and(F.when(F.col(f"`{c}`").isNotNull(), test(F.col(f"`{c}`")))).alias(f"{i} {t}") for i, c in enumerate(columns) for t, test in tests.items())
+    ).first()
+    return {c: next((t for t in tests if fits[f"{i} {t}"]), "string") for i, c in enumerate(columns)}
+
+
+def read_json_table(
+    spark: SparkSession, path: str, orient: str = "records", schema: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """A JSON file or folder.
+
+    ``records``: an object, or an array of objects, on each line; with
+    ``multi_line`` one such document per file, over any number of lines.
     ``columns``: one ``{column: {row: value}}`` document per file; it is
-    turned into rows by exploding each column map and regrouping by row key.
+    turned into rows by exploding each column map and regrouping by file and
+    row key. All values are text then.
     """
     if orient == "records":
-        reader = spark.read.option("multiLine", True)
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.json(path)
-        if "_corrupt_record" in df.columns:
-            lines = spark.read.schema(schema) if schema is not None else spark.read
-            df = lines.json(path)
-        return df
+        reader = spark.read.option("multiLine", multi_line)
+        return (reader.schema(schema) if schema is not None else reader).json(path)
     if orient != "columns":
         raise ValueError(f"unknown JSON orient: {orient}")
     text = spark.read.option("wholetext", True).text(path)
     parsed = text.select(
-        F.from_json("value", "map<string, map<string, string>>").alias("doc")
+        F.col("_metadata.file_path").alias(FILE_COL), F.from_json("value", "map<string, map<string, string>>").alias("doc")
     )
-    cells = parsed.select(F.explode("doc").alias("column", "rows")).select(
-        "column", F.explode("rows").alias("row", "value")
+    cells = parsed.select(FILE_COL, F.explode("doc").alias("column", "rows")).select(
+        FILE_COL, "column", F.explode("rows").alias("row", "value")
     )
-    wide = cells.groupBy("row").pivot("column").agg(F.first("value"))
-    return wide.orderBy(F.col("row").try_cast("bigint"), "row").drop("row")
+    wide = cells.groupBy(FILE_COL, "row").pivot("column").agg(F.first("value"))
+    return wide.orderBy(FILE_COL, F.col("row").try_cast("bigint"), "row").drop(FILE_COL, "row")
