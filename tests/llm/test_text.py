@@ -56,11 +56,11 @@ def test_packed_pieces_tile_documents_and_sequences(spark):
     assert max(by_sequence.values()) <= 32
 
 
-def test_parts_between_spaces_give_the_tokens_of_the_text():
+def test_parts_of_texts_give_the_tokens_of_the_texts():
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
-    encoder = packing.SpacedEncoder(tokenizer)
-    for text in ["it's  OK\tor \x1c not", "a ́b é ΑΣ Σ\r\nx", "<|endoftext|> 123abc", "", " " * 9]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["it's  OK\tor \x1c not", "a ́b é ΑΣ Σ\r\nx", "<|endoftext|> 123abc", "", " " * 9, "A<|endoftext|>b", "x <|ENDOFTEXT|>", "We'LL 'sword. don't...x,,c--d", "a`b{c~d[e^f_g"]
+    encoded = packing.SpacedEncoder(tokenizer).encode(texts)
+    assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_chat_round_trip_with_imitated_marks(spark):
