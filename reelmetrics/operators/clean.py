@@ -184,12 +184,12 @@ def first_activity_over_rows(df: DataFrame, key: str = "user_id", ts: str = "wat
 
 
 def backfill_duration(watch: DataFrame, runtimes: DataFrame, col: str = "watch_duration_minutes") -> DataFrame:
-    """Fill a null watch duration with its movie's runtime; ``filled`` marks rows that took one."""
+    """Fill a null or NaN watch duration with its movie's runtime; ``filled`` marks rows that took one."""
     joined = watch.join(runtimes, "movie_id", "left")
     return joined.withColumns(
         {
-            "watch_duration": F.coalesce(F.col(col), F.col("_runtime")),
-            "filled": F.col(col).isNull() & F.col("_runtime").isNotNull(),
+            "watch_duration": F.coalesce(nan_to_null(col), F.col("_runtime")),
+            "filled": nan_to_null(col).isNull() & F.col("_runtime").isNotNull(),
         }
     ).drop("_runtime")
 

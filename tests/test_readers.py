@@ -1,4 +1,4 @@
-"""Text readers, histogram edges, the choice of reports and empty KPI inputs, on small made-up files and rows."""
+"""Text readers, histogram edges, missing durations, the choice of reports and empty KPI inputs, on small made-up files and rows."""
 
 import datetime as dt
 import json
@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from reelmetrics.contracts import DEFAULT_AS_OF, KPI_TABLES
-from reelmetrics.operators import analytics, quality
+from reelmetrics.operators import analytics, clean, quality
 from reelmetrics.plans import layers, profile_jobs
 from reelmetrics.sources.tables import read_csv_table, read_json_table
 
@@ -57,3 +57,10 @@ def test_kpis_without_facts_are_empty(spark, tmp_path, small_dir):
     silver = {name: df if name in ("users", "movies") else df.limit(0) for name, df in silver.items()}
     status, _ = layers.build_gold(spark, silver, str(tmp_path), DEFAULT_AS_OF)
     assert {(r.kpi_table, r.status, r.row_count) for r in status.collect()} == {(name, "empty", 0) for name in KPI_TABLES}
+
+
+def test_a_duration_that_is_no_number_takes_the_runtime(spark):
+    watch = spark.createDataFrame([(1, float("nan")), (1, None), (1, 5.0), (2, None)], "movie_id long, watch_duration_minutes double")
+    runtimes = spark.createDataFrame([(1, 90.0)], "movie_id long, _runtime double")
+    rows = clean.backfill_duration(watch, runtimes).collect()
+    assert sorted((r.movie_id, r.watch_duration or 0, r.filled) for r in rows) == [(1, 5.0, False), (1, 90.0, True), (1, 90.0, True), (2, 0, False)]
