@@ -110,25 +110,27 @@ class Chunk:
 
 
 def _chunks(batches: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[np.ndarray, Chunk]]:
-    """Ids and texts of documents in the order of their ids."""
+    """``(doc_id, version)`` and texts of documents in that order."""
     for batch in batches:
-        batch = batch.sort_values("doc_id")
+        batch = batch.sort_values(["doc_id", "version"])
         ids, texts, size = [], [], 0
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
             data = text.encode()
             if len(data) < length:
                 continue
             if texts and size + len(data) > CHUNK:
                 yield np.array(ids, np.int64), Chunk(texts, length)
                 ids, texts, size = [], [], 0
-            ids.append(doc_id)
+            ids.append((doc_id, version))
             texts.append(data)
             size += len(data)
         if texts:
             yield np.array(ids, np.int64), Chunk(texts, length)
 
 
-_NAMED = "gram bigint, name bigint, doc_id bigint, first int, after int, again boolean"
+#: What tells documents apart, in their order.
+_DOC = ["doc_id", "version"]
+_NAMED = "gram bigint, name bigint, doc_id bigint, version bigint, first int, after int, again boolean"
 
 
 def _named(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -142,12 +144,14 @@ def _named(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
         again = np.ones(len(s.name), bool)
         again[np.unique(s.name, return_index=True)[1]] = False
         first = s.first - chunk.starts[s.doc]
-        own = _mixed(ids[s.doc].view(np.uint64) * np.uint64(_BASE) + first.astype(np.uint64)).view(np.int64)
+        doc_id, version = ids[s.doc].T
+        own = _mixed(doc_id.astype(np.uint64) * np.uint64(_BASE) + first.astype(np.uint64)).view(np.int64)
         yield pd.DataFrame(
             {
                 "gram": np.where(again, own, s.gram),
                 "name": s.name,
-                "doc_id": ids[s.doc],
+                "doc_id": doc_id,
+                "version": version,
                 "first": first,
                 "after": first + s.last - s.first + length,
                 "again": again,
@@ -177,26 +181,28 @@ def _compared(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataF
         if len(hit):
             new = np.flatnonzero(np.concatenate([[True], (hit[1:] != hit[:-1] + 1) | (row[hit[1:]] != row[hit[:-1]])]))
             end = np.concatenate([new[1:], [len(hit)]]) - 1
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[row[hit[new]]], "first": at[hit[new]], "after": at[hit[end]] + length})
+            found = batch[["doc_id", "version"]].iloc[row[hit[new]]]
+            yield found.assign(first=at[hit[new]], after=at[hit[end]] + length)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, max_together: int | None = None) -> DataFrame:
-    """``(doc_id, first, after)`` of strings of at least ``length`` bytes that also start earlier.
+    """``(doc_id, version, first, after)`` of strings of at least ``length`` bytes that also start earlier.
 
-    ``docs`` holds ``doc_id`` and ``text`` without nulls. Spans may overlap, and
+    ``docs`` holds ``doc_id``, ``version`` and ``text`` without nulls, and one
+    row for each ``doc_id`` and ``version``. Spans may overlap, and
     together cover exactly the bytes that such strings cover. Around a gram with
     more than ``max_together`` rows (``MAX_TOGETHER``), each single string is sent on by its own name.
     """
     by_gram = Window.partitionBy("gram")
     strings = written(
         docs.mapInPandas(lambda batches: _named(batches, length), _NAMED)
-        .withColumn("again", F.col("again") | (F.row_number().over(Window.partitionBy("gram", "name").orderBy("doc_id", "first")) > 1))
+        .withColumn("again", F.col("again") | (F.row_number().over(Window.partitionBy("gram", "name").orderBy(*_DOC, "first")) > 1))
         .withColumn("edge", ~F.col("again") & (F.min("name").over(by_gram) != F.max("name").over(by_gram)))
         .withColumn("crowded", F.count("*").over(by_gram) > (max_together or MAX_TOGETHER))
         .where("again OR edge")
         .drop("name")
     )
-    edges = strings.where("edge").groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "after", "crowded")).alias("edge"))
+    edges = strings.where("edge").groupBy(*_DOC).agg(F.collect_list(F.struct("gram", "first", "after", "crowded")).alias("edge"))
 
     @F.pandas_udf("array<struct<gram:bigint,first:int,names:array<bigint>>>")
     def single(texts: pd.Series, grams: pd.Series, firsts: pd.Series, afters: pd.Series, crowded: pd.Series) -> pd.Series:
@@ -213,13 +219,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_together: int | No
         return pd.Series(out)
 
     found = (
-        docs.join(edges, "doc_id")
-        .select("doc_id", F.inline(single("text", *(F.col(f"edge.{c}") for c in ("gram", "first", "after", "crowded")))))
+        docs.join(edges, _DOC)
+        .select(*_DOC, F.inline(single("text", *(F.col(f"edge.{c}") for c in ("gram", "first", "after", "crowded")))))
         .repartition("gram")
-        .sortWithinPartitions("gram", "doc_id", "first")
-        .mapInPandas(lambda batches: _compared(batches, length), "doc_id bigint, first int, after int")
+        .sortWithinPartitions("gram", *_DOC, "first")
+        .mapInPandas(lambda batches: _compared(batches, length), "doc_id bigint, version bigint, first int, after int")
     )
-    return strings.where("again").select("doc_id", "first", "after").union(written(found))
+    return strings.where("again").select(*_DOC, "first", "after").union(written(found))
+
+
+def _versions(texts: DataFrame) -> DataFrame:
+    """``texts`` with a ``version``: a hash of the text where rows share an id, otherwise 0."""
+    shared = written(texts.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared")))
+    return texts.join(shared, "doc_id", "left").withColumn("version", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("bigint")))
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -229,11 +241,14 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", t
     starts earlier: in a document with a smaller id, or earlier in the same one.
     Strings are judged on the input, not on what is left, so characters may be
     cut; ``n_spans`` counts the runs removed. A null text has no bytes. Copies of
-    a row, id included, count as one document, and nothing is cut from rows
-    without id. Other columns are ignored.
+    a row, id included, count as one document and keep the same bytes. Different
+    texts with one id are different documents, ordered by a hash. Nothing is cut
+    from rows without id. Other columns are ignored.
     """
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    spans = repeated_spans(texts.where("doc_id IS NOT NULL"), length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "after")).alias("spans"))
+    texts = _versions(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")))
+    # Only rows that share an id can be copies, so only these are shuffled to merge them.
+    alone, merged = texts.where("doc_id IS NOT NULL AND shared IS NULL"), texts.where("shared").dropDuplicates(_DOC)
+    spans = repeated_spans(alone.union(merged).select(*_DOC, "text"), length).groupBy(*_DOC).agg(F.collect_list(F.struct("first", "after")).alias("spans"))
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     def cut(texts: pd.Series, first: pd.Series, after: pd.Series) -> pd.DataFrame:
@@ -250,7 +265,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", t
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     return (
-        texts.join(spans, "doc_id", "left")
+        texts.join(spans, _DOC, "left")
         .select(F.col("doc_id").alias(doc_id), cut("text", F.col("spans.first"), F.col("spans.after")).alias("cut"))
         .select(doc_id, "cut.*")
     )

@@ -116,6 +116,20 @@ def test_repeated_substrings_match_every_window(spark, monkeypatch, together):
     assert got == want
 
 
+def test_copies_of_a_row_keep_their_text(spark):
+    r = random.Random(8)
+    a, b, c, d = ("".join(r.choice(LETTERS) for _ in range(200)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + b), (2, a + b), (3, c), (3, d + c), (None, a), (None, a)]
+    got = [(x.doc_id, x.n_bytes, bytes(x.kept)) for x in substrings.cut_repeats(table(spark, rows)).collect()]
+    assert sorted(kept for i, _, kept in got if i in (1, None)) == [a.encode()] * 4
+    assert [kept for i, _, kept in got if i == 2] == [b.encode()] * 2
+    # Of two texts with one id, either may count as the earlier one.
+    assert {n: kept for i, n, kept in got if i == 3} in (
+        {len(c.encode()): c.encode(), len((d + c).encode()): d.encode()},
+        {len(c.encode()): b"", len((d + c).encode()): (d + c).encode()},
+    )
+
+
 def test_contamination_matches_every_window(spark):
     r = random.Random(5)
     words = [f"w{i}" for i in range(40)]
