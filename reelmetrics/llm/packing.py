@@ -16,7 +16,6 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from reelmetrics.llm.tables import documents, written
@@ -36,8 +36,8 @@ MAX_TRIED = 100_000
 MAX_FILLINGS = 16
 #: Characters of text that are encoded at once.
 ENCODED_TOGETHER = 1_000_000
-#: Pieces of one length that are ranked together.
-RANKED_TOGETHER = 500_000
+#: Tokens in pieces of one length that are ranked together.
+RANKED_TOGETHER = 16_000_000
 
 
 def best_fit(counts: np.ndarray) -> list[Pattern]:
@@ -215,30 +215,38 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
     """Documents as token ids with ``end_id`` behind, cut into pieces of ``max_length``."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    @F.pandas_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
-        for texts in batches:
-            cut = []
-            texts = texts.fillna("")
-            for _, some in texts.groupby(texts.str.len().cumsum() // ENCODED_TOGETHER):
-                for ids in encoder.encode(some.tolist()):
-                    ids = np.append(ids, np.uint32(end_id))
-                    parts = [ids[at : at + max_length] for at in range(0, len(ids), max_length)]
-                    cut.append([{"piece": i, "start": i * max_length, "length": len(p), "ids_crc32": crc32(p)} for i, p in enumerate(parts)])
-            yield pd.Series(cut)
-
-    return docs.select(F.col(doc_id), pieces(F.col(text)).alias("pieces")).select(doc_id, F.inline("pieces"))
+        for batch in batches:
+            texts = pd.Series(batch.column(1).to_pylist(), dtype=object).fillna("")
+            for some in texts.groupby(texts.str.len().cumsum() // ENCODED_TOGETHER).groups.values():
+                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts[some].tolist())]
+                cut = [(row, i, at, x[at : at + max_length]) for row, x in zip(some, ids) for i, at in enumerate(range(0, len(x), max_length))]
+                row, piece, start, parts = zip(*cut)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(row, pa.int64())),
+                        pa.array(piece, pa.int32()),
+                        pa.array(start, pa.int64()),
+                        pa.array(map(len, parts), pa.int64()),
+                        pa.array([x.astype("<u4").tobytes() for x in parts], pa.binary()),
+                    ],
+                    names=[doc_id, "piece", "start", "length", "ids"],
+                )
+
+    wanted = docs.select(F.col(doc_id).alias(doc_id), F.col(text).alias("_text"))
+    schema = StructType([wanted.schema[0]]).add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
+    return wanted.mapInArrow(pieces, schema)
 
 
 def pack(docs: DataFrame, tokenizer_json: str, max_length: int = 4096, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per piece with its ``sequence_id`` and ``offset`` there.
+    """One row per piece: its token ``ids``, its ``sequence_id`` and the ``offset`` there.
 
-    Also returns ``piece``, ``start`` and ``length`` in tokens of the document,
-    and ``ids_crc32`` over the ids as little-endian 32-bit numbers. A null or
-    empty text is a piece of one token. Sequences are filled from offset 0
-    without gaps. The tokenizer must drop case and
-    white space.
+    ``ids`` holds little-endian 32-bit numbers. Those of a sequence's pieces,
+    joined by ``offset``, are the sequence: it is filled from offset 0 without
+    gaps. Also returns ``piece``, and ``start`` and ``length`` in tokens of the
+    document. A null or empty text is a piece of one token. The tokenizer must
+    drop case and white space.
     """
     pieces = written(token_pieces(docs, tokenizer_json, max_length, end_id, doc_id, text))
     counts = np.zeros(max_length + 1, np.int64)
@@ -247,7 +255,7 @@ def pack(docs: DataFrame, tokenizer_json: str, max_length: int = 4096, end_id: i
     places = docs.sparkSession.sparkContext.broadcast(Places(plan(counts)))
 
     # A length that many pieces share is ranked in groups, each behind those before it.
-    groups = 1 + int(counts.max()) // RANKED_TOGETHER
+    groups = 1 + int((counts * np.arange(max_length + 1)).max()) // RANKED_TOGETHER
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64(doc_id, "piece"), F.lit(groups)))
     within = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     before = grouped.groupBy("length", "group").count().select("length", "group", F.coalesce(F.sum("count").over(within), F.lit(0)).alias("before"))
@@ -261,7 +269,7 @@ def pack(docs: DataFrame, tokenizer_json: str, max_length: int = 4096, end_id: i
     return (
         ranked.join(before, ["length", "group"])
         .withColumn("place", placed("length", F.col("before") + F.col("rank")))
-        .select(doc_id, "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+        .select(doc_id, "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
     )
 
 
@@ -277,5 +285,6 @@ def pack_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All rows of ``documents`` in sequences of 4096 tokens."""
-    return pack_documents(documents(spark, source_dir))
+    """Where all rows of ``documents`` stand in sequences of 4096 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(documents(spark, source_dir))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -56,6 +56,17 @@ def test_packed_pieces_tile_documents_and_sequences(spark):
     assert max(by_sequence.values()) <= 32
 
 
+def test_packed_pieces_hold_the_tokens_of_their_documents(spark):
+    texts = ["The owl's nest " * 20, None, "x9 été"]
+    with open(packing.tokenizer_file(), encoding="utf-8") as f:
+        source = f.read()
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), source, max_length=32, end_id=1).collect()
+    tokenizer = Tokenizer.from_str(source)
+    for i, text in enumerate(texts):
+        ids = b"".join(x.ids for x in sorted(rows, key=lambda x: x.piece) if x.doc_id == i)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def test_parts_of_texts_give_the_tokens_of_the_texts():
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
     texts = ["it's  OK\tor \x1c not", "a ́b é ΑΣ Σ\r\nx", "<|endoftext|> 123abc", "", " " * 9, "A<|endoftext|>b", "x <|ENDOFTEXT|>", "We'LL 'sword. don't...x,,c--d", "a`b{c~d[e^f_g"]
