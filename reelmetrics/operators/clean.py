@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from reelmetrics.contracts import AGE_MAX, AGE_MIN, COMPLETION_RATIO, TableContract
 from reelmetrics.functions.expressions import (
     as_timestamp_ntz,
+    col_of,
     in_range_or_null,
     nan_to_null,
     to_double,
@@ -135,9 +136,9 @@ def catalogue_runtime(movies: DataFrame, duration_col: str = "duration_minutes")
     )
 
 
-def completed_flag(watch_duration: str, runtime: str, ratio: float = COMPLETION_RATIO):
+def completed_flag(watch_duration: str | Column, runtime: str | Column, ratio: float = COMPLETION_RATIO) -> Column:
     """1 when the watch reaches ``ratio`` of the runtime, else 0; nulls give 0."""
-    wd, rt = F.col(watch_duration), F.col(runtime)
+    wd, rt = col_of(watch_duration), col_of(runtime)
     return F.when(wd.isNotNull() & rt.isNotNull() & (wd >= rt * F.lit(ratio)), 1).otherwise(0).cast("int")
 
 
