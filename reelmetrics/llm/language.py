@@ -129,9 +129,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
+    # Called non-deterministic, so that a filter on the prediction reads its result instead of predicting again.
     return (
         docs.drop("lang_pred", "score")
-        .withColumn("_language", predict(F.col(text)))
+        .withColumn("_language", predict.asNondeterministic()(F.col(text)))
         .select("*", F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score"))
         .drop("_language")
     )
