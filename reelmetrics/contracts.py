@@ -140,6 +140,42 @@ CONTRACTS: dict[str, TableContract] = {
     ),
 }
 
+# Column types of the raw exports, for forms that do not carry types.
+RAW_SCHEMAS = {
+    "users": (
+        "user_id bigint, email string, first_name string, last_name string, age double, gender string, "
+        "country string, state_province string, city string, subscription_plan string, "
+        "subscription_start_date string, is_active boolean, monthly_spend double, primary_device string, "
+        "household_size int, created_at timestamp_ntz, last_payment_date timestamp_ntz"
+    ),
+    "movies": (
+        "movie_id bigint, title string, content_type string, genre_primary string, genre_secondary string, "
+        "release_year bigint, duration_minutes double, rating string, language string, "
+        "country_of_origin string, critic_score double, production_budget double, box_office_revenue double, "
+        "number_of_seasons int, number_of_episodes int, is_original boolean, added_to_platform timestamp_ntz, "
+        "content_warning boolean"
+    ),
+    "watch_history": (
+        "session_id string, user_id bigint, movie_id bigint, watch_date timestamp_ntz, device_type string, "
+        "watch_duration_minutes double, progress_percentage double, action string, quality string, "
+        "location_country string, is_download boolean, user_rating double"
+    ),
+    "reviews": (
+        "review_id string, user_id bigint, movie_id bigint, rating double, review_date string, "
+        "review_text string, helpful_votes int, is_verified_viewer boolean"
+    ),
+    "search_logs": (
+        "search_id string, user_id bigint, search_query string, search_date timestamp_ntz, "
+        "results_returned int, results_clicked int, clicked_movie_id bigint, device_type string, "
+        "search_duration_seconds double"
+    ),
+    "recommendation_logs": (
+        "recommendation_id string, user_id bigint, movie_id bigint, recommendation_date timestamp_ntz, "
+        "recommendation_type string, recommendation_score double, was_clicked boolean, position_in_list int, "
+        "device_type string, time_of_day string, algorithm_version string"
+    ),
+}
+
 # Required fields as the raw files name them, for validation before aliasing.
 RAW_REQUIRED = {
     "users": ("user_id",),

@@ -8,20 +8,19 @@ to silver accounts and titles, and KPI charts read the gold KPI tables.
 from __future__ import annotations
 
 import datetime as _dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from reelmetrics.contracts import AGE_MAX, AGE_MIN, DEFAULT_AS_OF
-from reelmetrics.functions.expressions import in_range_or_null, nan_to_null
-from reelmetrics.operators import analytics, clean, kpis
+from reelmetrics.contracts import DEFAULT_AS_OF, KPI_TABLES
+from reelmetrics.functions.expressions import nan_to_null
+from reelmetrics.operators import charts, clean, kpis
 from reelmetrics.plans import layers
+from reelmetrics.sources import sinks
 from reelmetrics.sources.tables import read_table
 
-HISTOGRAM_BINS = 30
-TOP_N = 10
-
-
 def _silver(spark, source_dir, names, as_of=DEFAULT_AS_OF):
     cols = {"users": layers.USER_KPI_COLUMNS, "movies": layers.MOVIE_KPI_COLUMNS}
     return layers.silver_from_source(spark, source_dir, names, as_of, cols)
@@ -50,60 +49,42 @@ def watch_enriched_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return watch_enriched(spark, source_dir).drop("duration")
 
 
-def age_histogram(spark: SparkSession, source_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Valid account ages in equal-width bins."""
-    users = silver_accounts(spark, source_dir).select(in_range_or_null("age", AGE_MIN, AGE_MAX).alias("age"))
-    return analytics.equal_width_histogram(users, "age", bins, "user_count")
+def _views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``watch_enriched`` with the columns that silver viewing rows have."""
+    duration = nan_to_null("watch_duration_minutes")
+    return watch_enriched(spark, source_dir).withColumns({"watch_duration": duration, "completed": clean.completed_flag(duration, "duration")})
+
+
+def age_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.age_histogram(silver_accounts(spark, source_dir))
 
 
 def subscription_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accounts per plan (exact text) and their share of accounts with a plan."""
-    users = silver_accounts(spark, source_dir)
-    return analytics.frequency_share(users, "subscription_type", "user_count", "share")
+    return charts.subscription_share(silver_accounts(spark, source_dir))
 
 
-def top_countries(spark: SparkSession, source_dir: str, k: int = TOP_N) -> DataFrame:
-    """Countries with the most accounts."""
-    counts = analytics.value_counts(silver_accounts(spark, source_dir), "country").withColumnRenamed("count", "user_count")
-    return analytics.top_k(counts, k, [F.desc("user_count"), F.asc("country")]).select("rank", "country", "user_count")
+def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.top_countries(silver_accounts(spark, source_dir))
 
 
 def join_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accounts per exact join timestamp, in date order."""
-    counts = analytics.value_counts(silver_accounts(spark, source_dir), "join_date").withColumnRenamed("count", "user_count")
-    return counts.orderBy("join_date")
+    return charts.join_timeline(silver_accounts(spark, source_dir))
 
 
 def avg_duration_by_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean watch duration and watch count per plan (a null plan is its own row)."""
-    return watch_enriched(spark, source_dir).groupBy("subscription_type").agg(
-        F.avg(nan_to_null("watch_duration_minutes")).alias("avg_watch_duration"),
-        F.count(F.lit(1)).alias("watch_count"),
-    )
+    return charts.avg_duration_by_subscription(_views(spark, source_dir))
 
 
-def top_genres(spark: SparkSession, source_dir: str, k: int = TOP_N) -> DataFrame:
-    """Genres with the most watches."""
-    counts = analytics.value_counts(watch_enriched(spark, source_dir), "genre").withColumnRenamed("count", "watch_count")
-    return analytics.top_k(counts, k, [F.desc("watch_count"), F.asc("genre")]).select("rank", "genre", "watch_count")
+def top_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.top_genres(_views(spark, source_dir))
 
 
 def watches_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Watches per hour of day 0..23, empty hours included."""
-    w = watch_enriched(spark, source_dir).where(F.col("watch_date").isNotNull())
-    counts = w.groupBy(F.hour("watch_date").alias("hour")).agg(F.count(F.lit(1)).alias("watch_count"))
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    return hours.join(counts, "hour", "left").select(
-        "hour", F.coalesce("watch_count", F.lit(0)).cast("bigint").alias("watch_count")
-    )
+    return charts.watches_by_hour(_views(spark, source_dir))
 
 
-def completion_by_genre(spark: SparkSession, source_dir: str, k: int = TOP_N) -> DataFrame:
-    """Genres with the highest completion rate."""
-    w = watch_enriched(spark, source_dir).where(F.col("genre").isNotNull())
-    w = w.withColumn("completed", clean.completed_flag(nan_to_null("watch_duration_minutes"), "duration"))
-    rates = w.groupBy("genre").agg(F.avg("completed").alias("completion_rate"))
-    return analytics.top_k(rates, k, [F.desc("completion_rate"), F.asc("genre")]).select("rank", "genre", "completion_rate")
+def completion_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.completion_by_genre(_views(spark, source_dir))
 
 
 def _k1(spark, source_dir):
@@ -121,41 +102,82 @@ def _k4(spark, source_dir, as_of):
     return kpis.retention_kpis(s["users"], s["watch_history"], as_of)
 
 
-def engagement_histogram(spark: SparkSession, source_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Engagement scores in equal-width bins."""
-    return analytics.equal_width_histogram(_k1(spark, source_dir), "engagement_score", bins, "user_count")
+def engagement_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.engagement_histogram(_k1(spark, source_dir))
 
 
 def engagement_by_subscription(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Box-plot statistics of the engagement score per plan."""
-    return analytics.box_stats(_k1(spark, source_dir), "subscription_type", "engagement_score")
+    return charts.engagement_by_subscription(_k1(spark, source_dir))
 
 
-def top_content(spark: SparkSession, source_dir: str, k: int = TOP_N) -> DataFrame:
-    """Titles with the highest content engagement score."""
-    k2 = _k2(spark, source_dir)
-    return analytics.top_k(k2, k, [F.desc("engagement_score"), F.asc("movie_id")]).select(
-        "rank", "movie_id", "title", "genre", "engagement_score"
-    )
+def top_content(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.top_content(_k2(spark, source_dir))
 
 
 def rating_vs_completion(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per title: mean rating, completion rate and watch count."""
-    return _k2(spark, source_dir).select("movie_id", "avg_rating", "completion_rate", "total_watches")
+    return charts.rating_vs_completion(_k2(spark, source_dir))
 
 
-def retention_histogram(
-    spark: SparkSession, source_dir: str, bins: int = HISTOGRAM_BINS, as_of: _dt.datetime = DEFAULT_AS_OF
-) -> DataFrame:
-    """Retention scores in equal-width bins."""
-    return analytics.equal_width_histogram(_k4(spark, source_dir, as_of), "retention_score", bins, "user_count")
+def retention_histogram(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return charts.retention_histogram(_k4(spark, source_dir, as_of))
 
 
 def retention_by_subscription(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Mean retention score and account count per plan."""
-    return _k4(spark, source_dir, as_of).groupBy("subscription_type").agg(
-        F.avg("retention_score").alias("avg_retention_score"), F.count(F.lit(1)).alias("user_count")
-    )
+    return charts.retention_by_subscription(_k4(spark, source_dir, as_of))
+
+
+class Refreshed(NamedTuple):
+    """``charts``: rows of (chart, label, measure, value); ``skipped``: tables that could not be used, and why."""
+
+    charts: DataFrame
+    skipped: dict[str, str]
+
+
+#: Charts with the saved tables they draw on and the column that labels their rows.
+SAVED_CHARTS = {
+    "age_histogram": (charts.age_histogram, ("silver/users_silver",), "bin"),
+    "subscription_share": (charts.subscription_share, ("silver/users_silver",), "subscription_type"),
+    "top_countries": (charts.top_countries, ("silver/users_silver",), "country"),
+    "join_timeline": (charts.join_timeline, ("silver/users_silver",), "join_date"),
+    "avg_duration_by_subscription": (charts.avg_duration_by_subscription, ("views",), "subscription_type"),
+    "top_genres": (charts.top_genres, ("views",), "genre"),
+    "watches_by_hour": (charts.watches_by_hour, ("views",), "hour"),
+    "completion_by_genre": (charts.completion_by_genre, ("views",), "genre"),
+    "engagement_histogram": (charts.engagement_histogram, ("gold/user_engagement_kpis",), "bin"),
+    "engagement_by_subscription": (charts.engagement_by_subscription, ("gold/user_engagement_kpis",), "subscription_type"),
+    "top_content": (charts.top_content, ("gold/content_performance_kpis",), "movie_id"),
+    "rating_vs_completion": (charts.rating_vs_completion, ("gold/content_performance_kpis",), "movie_id"),
+    "retention_histogram": (charts.retention_histogram, ("gold/retention_kpis",), "bin"),
+    "retention_by_subscription": (charts.retention_by_subscription, ("gold/retention_kpis",), "subscription_type"),
+    "headline_metrics": (kpis.headline_metrics, ("gold/user_engagement_kpis", "gold/content_performance_kpis", "gold/retention_kpis"), "metric"),
+}
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> Refreshed:
+    """Every chart from the silver and gold tables that ``run_lake`` saved under ``root``; raw tables are not read.
+
+    A table that is missing or unreadable leaves out the charts that need it, and
+    is named in ``skipped``. Each number of a chart row is one row of the result.
+    """
+    found, skipped = {}, {}
+    for layer, names in {"silver": ("users_silver", "movies_silver", "watch_history_silver"), "gold": KPI_TABLES}.items():
+        tables, problems = sinks.load_layer(spark, root, layer, names)
+        found |= {f"{layer}/{name}": table for name, table in tables.items()}
+        skipped |= {f"{layer}/{name}": problem for name, problem in problems.items()}
+    if {"silver/watch_history_silver", "silver/users_silver", "silver/movies_silver"} <= set(found):
+        views = charts.enriched(*(found[f"silver/{t}_silver"] for t in ("watch_history", "users", "movies")))
+        found["views"] = views.select("subscription_type", "genre", "watch_date", "watch_duration", "completed")
+
+    rows = spark.createDataFrame([], "chart string, label string, measure string, value double")
+    for name, (chart, needed, label) in SAVED_CHARTS.items():
+        if not set(needed) <= set(found):
+            continue
+        data = chart(*(found[n] for n in needed))
+        numbers = [f.name for f in data.schema if isinstance(f.dataType, NumericType) and f.name != label]
+        text = F.date_format(label, "yyyy-MM-dd HH:mm:ss") if label == "join_date" else F.col(label).cast("string")
+        measures = F.explode(F.array(*(F.struct(F.lit(n).alias("measure"), F.col(n).cast("double").alias("value")) for n in numbers)))
+        rows = rows.unionByName(data.select(F.lit(name).alias("chart"), text.alias("label"), measures.alias("m")).select("chart", "label", "m.*"))
+    return Refreshed(rows, skipped)
 
 
 def approx_unique_viewers_per_movie(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:

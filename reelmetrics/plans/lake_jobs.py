@@ -13,11 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.contracts import DEFAULT_AS_OF, KPI_TABLES, SOURCES
+from reelmetrics.contracts import DEFAULT_AS_OF, RAW_REQUIRED, RAW_SCHEMAS, SOURCES
 from reelmetrics.operators import kpis, quality
+from reelmetrics.operators.clean import MissingColumnsError
 from reelmetrics.plans import layers
 from reelmetrics.sources import sinks
-from reelmetrics.sources.tables import drop_position
+from reelmetrics.sources.tables import drop_position, land_csv
 
 
 _KPI_COLUMNS = {"users": layers.USER_KPI_COLUMNS, "movies": layers.MOVIE_KPI_COLUMNS}
@@ -58,14 +59,14 @@ BRONZE_WATCH_COLUMNS = (
 def bronze_users(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Write and return bronze accounts: every row, logical names, parsed join date, upper-cased country, valid ages."""
     raw = layers.load_raw(spark, source_dir, ("users",))
-    return _saved(drop_position(layers.bronze_table(raw["users"], "users", as_of)), root, "bronze", "users").select(*BRONZE_USER_COLUMNS)
+    return _saved(drop_position(layers.bronze_table(raw["users"], "users", as_of)), root, "bronze", "users_bronze").select(*BRONZE_USER_COLUMNS)
 
 
 def bronze_watch_history(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Write and return bronze viewing rows: every row, a completion flag against the first catalogue runtime, row ids."""
     raw = layers.load_raw(spark, source_dir, ("watch_history", "movies"))
     df = layers.bronze_table(raw["watch_history"], "watch_history", as_of, raw["movies"])
-    return _saved(drop_position(df), root, "bronze", "watch_history").select(*BRONZE_WATCH_COLUMNS)
+    return _saved(drop_position(df), root, "bronze", "watch_history_bronze").select(*BRONZE_WATCH_COLUMNS)
 
 
 def silver_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,9 +227,12 @@ def run_lake(
     silver error stops the run; gold failures are reported per table.
     Rerunning overwrites every layer with the same rows.
     """
-    root = sinks.lake_root(spark, root)
+    return _run(spark, layers.load_raw(spark, source_dir), sinks.lake_root(spark, root), as_of)
+
+
+def _run(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of: _dt.datetime) -> DataFrame:
+    """``run_lake`` for raw tables in file order, whatever form they came in."""
     profile = _profiler(spark, root, as_of)
-    raw = layers.load_raw(spark, source_dir)
     bronze = layers.build_bronze(spark, raw, root, as_of, profile=profile)
     for name, df in bronze.items():
         profile(df, name, "bronze")
@@ -251,10 +255,29 @@ def gold_summary_snapshot(
 ) -> DataFrame:
     """The four KPI summaries as one (summary, metric, value, as_of) table, saved as JSON."""
     root = sinks.lake_root(spark, root)
-    silver = _shared_silver(spark, source_dir, SOURCES, as_of)
-    builders = layers.gold_tables(silver, as_of)
-    tables = {name: builders[name]() for name in KPI_TABLES}
-    rows = layers.gold_summary_rows(tables, as_of)
-    path = f"{root}/gold/gold_summary/run_id={sinks.run_id(as_of)}"
-    sinks.write_json(rows.coalesce(1), path)
-    return spark.read.schema("summary string, metric string, value double, as_of timestamp_ntz").json(path)
+    layers.build_gold(spark, _shared_silver(spark, source_dir, SOURCES, as_of), root, as_of)
+    return read_gold_summary(spark, root, as_of)
+
+
+def read_gold_summary(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The summary that a run saved: (summary, metric, value, as_of)."""
+    return spark.read.schema("summary string, metric string, value double, as_of timestamp_ntz").json(f"{root}/gold/gold_summary/run_id={sinks.run_id(as_of)}")
+
+
+def run_lake_from_csv(spark: SparkSession, exports: str, root: str | None = None, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The whole lake from headed CSV exports, one folder or file per table in ``exports``.
+
+    Returns (layer, metric, value): the rows of every bronze table, and every field of
+    the gold summary. All tables are read and checked before anything is built.
+    """
+    root = sinks.lake_root(spark, root)
+    raw = {name: land_csv(spark, f"{exports.rstrip('/')}/{name}.csv", f"{root}/landed/{name}", RAW_SCHEMAS[name]) for name in SOURCES}
+    missing = {name: [c for c in RAW_REQUIRED[name] if c not in df.columns] for name, df in raw.items()}
+    if any(missing.values()):
+        raise MissingColumnsError("CSV exports", [f"{name}.{c}" for name, columns in missing.items() for c in columns])
+    _run(spark, raw, root, as_of)
+    bronze = _count_rows({name: sinks.layer_path(root, "bronze", f"{name}_bronze") for name in SOURCES}, spark, "metric")
+    gold = read_gold_summary(spark, root, as_of)
+    return bronze.select(F.lit("bronze").alias("layer"), "metric", F.col("row_count").cast("double").alias("value")).unionByName(
+        gold.select(F.lit("gold").alias("layer"), F.concat_ws(".", "summary", "metric").alias("metric"), "value")
+    )

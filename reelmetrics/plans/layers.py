@@ -271,9 +271,7 @@ def build_gold(
     status = statuses[0]
     for s in statuses[1:]:
         status = status.unionByName(s)
-    snapshot = gold_summary_rows(written, as_of)
-    if snapshot is not None:
-        sinks.write_json(snapshot.coalesce(1), f"{root}/gold/gold_summary/run_id={sinks.run_id(as_of)}")
+    sinks.write_json(gold_summary_rows(spark, written, as_of).coalesce(1), f"{root}/gold/gold_summary/run_id={sinks.run_id(as_of)}")
     status = status.withColumn("error", F.lit(None).cast("string"))
     for name, msg in failures.items():
         status = status.withColumn("error", F.when(F.col("kpi_table") == name, F.lit(msg)).otherwise(F.col("error")))
@@ -288,11 +286,11 @@ _SUMMARIES = (
 )
 
 
-def gold_summary_rows(kpi_tables: dict[str, DataFrame], as_of: _dt.datetime) -> DataFrame | None:
+def gold_summary_rows(spark: SparkSession, kpi_tables: dict[str, DataFrame], as_of: _dt.datetime) -> DataFrame:
     """One (summary, metric, value, as_of) row per summary field; empty KPI tables are left out."""
     from reelmetrics.functions.expressions import ts_literal
 
-    parts = []
+    out = spark.createDataFrame([], "summary string, metric string, value double")
     for summary, table, fn in _SUMMARIES:
         if table not in kpi_tables:
             continue
@@ -305,10 +303,5 @@ def gold_summary_rows(kpi_tables: dict[str, DataFrame], as_of: _dt.datetime) ->
                 F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in fields])
             ).alias("m")
         ).select(F.lit(summary).alias("summary"), "m.metric", "m.value")
-        parts.append(long)
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(long)
     return out.withColumn("as_of", ts_literal(as_of))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +59,25 @@ def write_layer(tables: dict[str, DataFrame], root: str, layer: str) -> dict[str
     return paths
 
 
-def load_layer(spark: SparkSession, root: str, layer: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Load the named tables of a layer; unreadable or missing ones are skipped."""
-    out = {}
+def table_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables saved in a folder of any file system that Spark reaches; none if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(s.getPath().getName() for s in system.listStatus(path) if s.isDirectory()) if system.exists(path) else []
+
+
+def load_layer(spark: SparkSession, root: str, layer: str, names: tuple[str, ...]) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """The named tables of a saved layer, and for each one that is missing or unreadable the reason."""
+    saved, tables, problems = table_names(spark, f"{root}/{layer}"), {}, {}
     for name in names:
-        try:
-            out[name] = spark.read.parquet(layer_path(root, layer, name))
-        except Exception:
+        if name not in saved:
+            problems[name] = "missing"
             continue
-    return out
+        try:
+            tables[name] = spark.read.parquet(layer_path(root, layer, name))
+        except (AnalysisException, Py4JJavaError) as problem:
+            problems[name] = str(problem).splitlines()[0]
+    return tables, problems
 
 
 def write_json(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

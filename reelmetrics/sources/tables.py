@@ -81,21 +81,25 @@ def read_csv_table(
     schema: str | None = None,
     null_tokens: tuple[str, ...] = NULL_TOKENS,
     multi_line: bool = False,
+    position: str | None = None,
 ) -> DataFrame:
     """A headed CSV file or folder; null tokens become null in columns of any type.
 
     Columns named in ``schema`` get the types given there, where a value that
     does not fit becomes null. Other types are inferred from all values that are
     not null. Quoted fields use doubled quotes; they may span lines with
-    ``multi_line``, which reads each file in one task.
+    ``multi_line``, which reads each file in one task. ``position`` may name a
+    column for the file and number of each row.
     """
     text = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path)
-    cells = text.select(*(F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) for c in text.columns))
+    place = [F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("number")).alias(position)] if position else []
+    cells = text.select(*(F.when(~F.col(f"`{c}`").isin(*null_tokens), F.col(f"`{c}`")).alias(c) for c in text.columns), *place)
     types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(schema)} if schema else {}
-    open_columns = [c for c in cells.columns if c not in types]
+    open_columns = [c for c in cells.columns if c not in types and c != position]
     if open_columns:
         types |= _inferred_types(cells, open_columns)
-    return cells.select(*(F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in cells.columns))
+    place = [F.col(position)] if position else []
+    return cells.select(*(F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in cells.columns if c != position), *place)
 
 
 def _inferred_types(cells: DataFrame, columns: list[str]) -> dict[str, str]:
@@ -108,6 +112,28 @@ def _inferred_types(cells: DataFrame, columns: list[str]) -> dict[str, str]:
     return {c: next((t for t in tests if fits[f"{i} {t}"]), "string") for i, c in enumerate(columns)}
 
 
+#: What exports write where a value is missing.
+EXPORT_NULLS = ("", "NA", "N/A", "null", "NaN")
+
+
+def land_csv(spark: SparkSession, path: str, landing: str, schema: str) -> DataFrame:
+    """A headed CSV export as Parquet under ``landing``, with the position columns of ``read_table``.
+
+    Text may span lines, so each file is read by one task; an export of many files
+    is read by many. Rows are numbered as they are read, and the numbers
+    saved with them: file order then no longer depends on how Spark deals out the
+    files. Columns that ``schema`` does not name keep types inferred from their values.
+    """
+    rows = read_csv_table(spark, path, schema, EXPORT_NULLS, multi_line=True, position="_read")
+    rows.write.mode("overwrite").parquet(landing)
+    landed = spark.read.parquet(landing)
+    # Numbers of one file follow each other without gaps, but do not start at 0.
+    first = landed.groupBy(F.col("_read.file").alias(FILE_COL)).agg(F.min("_read.number").alias("_first"))
+    return landed.withColumn(FILE_COL, F.col("_read.file")).join(first, FILE_COL).select(
+        *(F.col(f"`{c}`") for c in landed.columns if c != "_read"), FILE_COL, (F.col("_read.number") - F.col("_first")).alias(ROW_COL)
+    )
+
+
 def read_json_table(
     spark: SparkSession, path: str, orient: str = "records", schema: str | None = None, multi_line: bool = False
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from reelmetrics.plans import feature_jobs, lake_jobs
 @pytest.mark.parametrize(
     "job, table",
     [
-        (lake_jobs.bronze_users, "bronze/users"),
-        (lake_jobs.bronze_watch_history, "bronze/watch_history"),
+        (lake_jobs.bronze_users, "bronze/users_bronze"),
+        (lake_jobs.bronze_watch_history, "bronze/watch_history_bronze"),
         (lake_jobs.user_engagement_kpis, "gold/user_engagement_kpis"),
         (lake_jobs.content_performance_kpis, "gold/content_performance_kpis"),
         (lake_jobs.recommendation_kpis, "gold/recommendation_kpis"),
