@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from reelmetrics.contracts import SOURCES
-from reelmetrics.plans import dashboard_jobs, lake_jobs, profile_jobs
+from reelmetrics.plans import audience_jobs, dashboard_jobs, journey_jobs, lake_jobs, profile_jobs, quarantine_jobs
 from reelmetrics.plans.oracle import load_oracle_sql
 from tests.conftest import assert_same_rows
 
@@ -28,6 +28,14 @@ JOBS = {
     "retention_summary": (lake_jobs.retention_summary, ["active_users"]),
     "retention_by_subscription": (dashboard_jobs.retention_by_subscription, ["subscription_type"]),
     "top_content": (dashboard_jobs.top_content, ["rank"]),
+    "monthly_active_accounts": (audience_jobs.monthly_active_accounts, ["month"]),
+    "cohort_retention": (audience_jobs.cohort_retention, ["cohort_month", "month_number"]),
+    "genre_taste_by_demographics": (audience_jobs.genre_taste_by_demographics, ["dimension", "group_value", "genre"]),
+    "watch_sessions_per_device": (audience_jobs.watch_sessions_per_device, ["device"]),
+    "review_helpfulness": (audience_jobs.review_helpfulness, ["movie_id"]),
+    "recommendation_attribution": (journey_jobs.recommendation_attribution, ["algorithm_version"]),
+    "search_to_watch_funnel": (journey_jobs.search_to_watch_funnel, ["query_key"]),
+    "fact_quarantine": (quarantine_jobs.fact_quarantine, ["source", "row_id", "column_name"]),
 }
 
 

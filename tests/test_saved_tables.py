@@ -5,9 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reelmetrics.contracts import KPI_TABLES
 from reelmetrics.functions.expressions import parse_timestamp
 from reelmetrics.operators import features
-from reelmetrics.plans import feature_jobs, lake_jobs
+from reelmetrics.plans import dashboard_jobs, feature_jobs, lake_jobs, quarantine_jobs
+from reelmetrics.sources.tables import add_row_id, land_csv
 
 
 @pytest.mark.parametrize(
@@ -40,3 +42,35 @@ def test_vocabulary_holds_every_value(spark):
 def test_date_followed_by_a_line_break_is_refused(spark):
     rows = spark.createDataFrame([("2024-01-02",), ("2024-01-02\n",)], "d string").select(parse_timestamp("d").alias("t")).collect()
     assert rows[0].t is not None and rows[1].t is None
+
+
+def test_every_fact_row_lands_in_one_quarantine_folder(spark, odd_dir, tmp_path):
+    faults = quarantine_jobs.fact_quarantine(spark, odd_dir, root=str(tmp_path))
+    for source in quarantine_jobs.FACTS:
+        raw = spark.read.parquet(f"{odd_dir}/{source}.parquet")
+        saved = spark.read.parquet(f"{tmp_path}/quarantine/run_id=20260101T000000/{source}")
+        assert saved.select(raw.columns).exceptAll(raw).isEmpty() and saved.count() == raw.count()
+        assert {r.kind: r.least for r in saved.groupBy("kind").agg(F.min(F.size("faults")).alias("least")).collect()} == {"clean": 0, "faulty": 1}
+        listed = faults.where(F.col("source") == source).select("row_id").distinct().count()
+        assert listed == saved.where("kind = 'faulty'").select(raw.columns[0]).distinct().count() > 0
+
+
+def test_a_missing_table_costs_only_its_own_charts(spark, tmp_path):
+    users = spark.createDataFrame([(1, "basic", "US", 30.0, None), (2, None, "US", 50.0, None)], "user_id long, subscription_type string, country string, age double, join_date timestamp_ntz")
+    users.write.parquet(f"{tmp_path}/silver/users_silver")
+    (tmp_path / "silver/movies_silver").mkdir()
+    (tmp_path / "silver/movies_silver/part-0.parquet").write_text("made-up damage")
+    done = dashboard_jobs.refresh_dashboard(spark, str(tmp_path))
+    assert {r.chart for r in done.charts.collect()} == {"age_histogram", "subscription_share", "top_countries"}
+    assert done.skipped.pop("silver/movies_silver") != "missing"
+    assert done.skipped == {f"gold/{t}": "missing" for t in KPI_TABLES} | {"silver/watch_history_silver": "missing"}
+
+
+def test_csv_rows_keep_their_order_and_line_breaks(spark, tmp_path):
+    for part in range(3):
+        lines = [f'{part * 100 + i},"line {i}\nsays ""{part}"", twice",{"NA" if i % 2 else i / 2}' for i in range(50)]
+        (tmp_path / f"part-{part}.csv").write_text("\n".join(["id,said,x", *lines]))
+    landed = add_row_id(land_csv(spark, f"{tmp_path}/*.csv", str(tmp_path / "landed"), "id bigint, said string, x double"))
+    rows = landed.orderBy("bronze_id").collect()
+    assert [r.bronze_id for r in rows] == list(range(150)) and [r.id for r in rows] == [p * 100 + i for p in range(3) for i in range(50)]
+    assert rows[51].said == 'line 1\nsays "1", twice' and [r.x for r in rows[:3]] == [0.0, None, 1.0]
