@@ -1,10 +1,10 @@
 """Distribution and ranking operators: exact ranks and quantiles, equal-width
 histograms, box statistics and top-k.
 
-Exact quantiles never gather a group into one task. Values are sorted with a
-range-partitioned global sort (a hot group spreads over many partitions),
-every row gets its rank inside its group from per-partition offsets, and only
-the rows at the interpolation positions are kept.
+Exact quantiles never gather a group into one task. Equal values are counted
+before anything is sorted; distinct values are then sorted with a
+range-partitioned global sort (a hot group spreads over many partitions), and
+running counts with per-partition offsets give each its positions in the group.
 """
 
 from __future__ import annotations
@@ -72,44 +72,37 @@ def ranked_within(df: DataFrame, groups: list[str], order: list[str], rank_col:
     )
 
 
+def _counted(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """``(groups, _x, _c)``: the distinct values that are neither null nor NaN, as double, and their counts."""
+    vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    return vals.groupBy(*groups, "_x").agg(F.count(F.lit(1)).alias("_c"))
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Per group: ``n`` (non-null values) and each named quantile by linear interpolation.
 
     Position (n - 1) q between order statistics, as numpy's default and
-    ``percentile`` do. Only the offsets table (one row per partition and
-    group) is searched for the wanted positions; the rows holding them are
-    then fetched from the sorted data with a join on (partition, sequence).
+    ``percentile`` do. Values are counted first, so a value that a third of all
+    rows share is one row from then on. The distinct values are sorted over all tasks, and
+    running counts tell which of them holds a position.
     """
-    vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull() & ~F.isnan("_x")
-    )
-    tagged, offsets = _tagged_sort(vals, groups, ["_x"])
-    n = F.col("_group_n")
-    wanted = []
-    for name, q in probs.items():
-        pos = (n - 1) * F.lit(q)
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"), F.floor(pos).alias("r")))
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("hi").alias("side"), F.ceil(pos).alias("r")))
-        wanted.append(F.struct(F.lit(name).alias("q"), F.lit("frac").alias("side"), F.floor(pos).alias("r")))
-    targets = offsets.select("_part", "_c", "_seq0", "_off", "_group_n", *groups, F.explode(F.array(*wanted)).alias("t"))
-    targets = targets.where((F.col("t.r") >= F.col("_off")) & (F.col("t.r") < F.col("_off") + F.col("_c"))).select(
-        "_part",
-        (F.col("_seq0") + F.col("t.r") - F.col("_off")).alias("_seq"),
-        "_group_n",
-        F.col("t.q").alias("_q"),
-        F.col("t.side").alias("_side"),
-        F.col("t.r").alias("_r"),
+    tagged = materialize(_counted(df, groups, value).orderBy(*groups, "_x").select("*", F.spark_partition_id().alias("_part")))
+    keys = ["_part", *groups]
+    by_group = Window.partitionBy(*groups)
+    per_part = tagged.groupBy(*keys).agg(F.sum("_c").alias("_in_part"))
+    offsets = per_part.select(
+        *keys,
+        (F.sum("_in_part").over(by_group.orderBy("_part")) - F.col("_in_part")).alias("_off"),
+        F.sum("_in_part").over(by_group).alias("_n"),
     )
-    picked = targets.join(tagged.select("_part", "_seq", *groups, "_x"), ["_part", "_seq"], "inner")
-    aggs = [F.max("_group_n").alias("n")]
+    running = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_x"))
+    placed = _join_on(tagged.withColumn("_running", running), offsets, keys).withColumn("_end", F.col("_off") + F.col("_running"))
+    aggs = [F.max("_n").alias("n")]
     for name, q in probs.items():
-        lo = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "lo"), F.col("_x")))
-        hi = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "hi"), F.col("_x")))
-        frac = F.max(F.when((F.col("_q") == name) & (F.col("_side") == "frac"), (F.col("_group_n") - 1) * F.lit(q) - F.col("_r")))
-        aggs.append((lo + (hi - lo) * frac).alias(name))
-    if groups:
-        return picked.groupBy(*groups).agg(*aggs)
-    return picked.agg(*aggs)
+        place = (F.col("_n") - 1) * F.lit(q)
+        low, high = (F.max(F.when((at >= F.col("_end") - F.col("_c")) & (at < F.col("_end")), F.col("_x"))) for at in (F.floor(place), F.ceil(place)))
+        aggs.append((low + (high - low) * F.max(place - F.floor(place))).alias(name))
+    return placed.groupBy(*groups).agg(*aggs) if groups else placed.agg(*aggs)
 
 
 def first_row(df: DataFrame):
@@ -149,17 +142,17 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, count_name: str
 def box_stats(df: DataFrame, group: str, value: str, k: float = 1.5) -> DataFrame:
     """Per group: n, quartiles, whiskers at the furthest values within k IQR, and the count beyond."""
     q = exact_quantiles(df, [group], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    withq = _join_on(df.select(group, F.col(value).cast("double").alias("_x")), q, [group])
+    withq = _join_on(_counted(df, [group], value), q, [group])
     iqr = F.col("q3") - F.col("q1")
     lo_f, hi_f = F.col("q1") - F.lit(k) * iqr, F.col("q3") + F.lit(k) * iqr
     out = withq.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.first("n").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(F.col("_x") >= lo_f, F.col("_x"))).alias("whisker_low"),
         F.max(F.when(F.col("_x") <= hi_f, F.col("_x"))).alias("whisker_high"),
-        F.count_if((F.col("_x") < lo_f) | (F.col("_x") > hi_f)).alias("outliers"),
+        F.sum(F.when((F.col("_x") < lo_f) | (F.col("_x") > hi_f), F.col("_c")).otherwise(0)).alias("outliers"),
     )
     return out.select(
         group, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low", "whisker_high",

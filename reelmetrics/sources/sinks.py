@@ -59,11 +59,27 @@ def write_layer(tables: dict[str, DataFrame], root: str, layer: str) -> dict[str
     return paths
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whichever Spark reaches it by."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    located, system = _located(spark, path)
+    return system.exists(located)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself in this run."""
+    located, system = _located(spark, path)
+    system.delete(located, True)
+
+
 def table_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the tables saved in a folder of any file system that Spark reaches; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(s.getPath().getName() for s in system.listStatus(path) if s.isDirectory()) if system.exists(path) else []
+    """Names of the tables saved in a folder; none if it does not exist."""
+    located, system = _located(spark, folder)
+    return sorted(s.getPath().getName() for s in system.listStatus(located) if s.isDirectory()) if system.exists(located) else []
 
 
 def load_layer(spark: SparkSession, root: str, layer: str, names: tuple[str, ...]) -> tuple[dict[str, DataFrame], dict[str, str]]:

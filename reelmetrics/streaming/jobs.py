@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmetrics.contracts import DEFAULT_AS_OF
 from reelmetrics.functions.expressions import instant_to_ntz, ntz_to_instant, ts_literal
+from reelmetrics.sources.sinks import delete_own, exists, table_names
 
 
 def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -168,35 +169,50 @@ def read_daily_recommendation_ctr(spark: SparkSession, out_path: str) -> DataFra
 # Per-account totals merged into gold ---------------------------------------
 
 
-def user_watch_deltas(stream: DataFrame, deltas_path: str, checkpoint: str) -> None:
-    """Per-batch per-account totals of new sessions, one folder per batch id.
+def upsert_user_totals(stream: DataFrame, gold_path: str, checkpoint: str, copies_within: str = "30 days") -> None:
+    """Merge each micro-batch of sessions into a gold table with the totals of every account.
 
-    Copies are removed by a streaming deduplication on session_id, whose
-    state lives in the checkpoint, so a copy arriving in a later batch or
-    after a restart is still dropped.
-    """
-    rows = stream.where(F.col("user_id").isNotNull()).dropDuplicates(["session_id"])
+    The table is right after every batch. A batch writes the merged table as a
+    version of its own, numbered like the batch and based on the version before, so a
+    batch that is repeated after a crash replaces its own version instead of counting twice.
+    Readers take the last complete version; the job deletes versions that it wrote itself and no longer needs.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("user_id").agg(
-            F.count(F.lit(1)).alias("total_watches"),
-            F.sum("watch_duration_minutes").alias("total_duration"),
-            F.max("watch_date").alias("last_watch"),
+    Copies of a session are dropped when they arrive ``copies_within`` of the first one;
+    older session ids leave the state, which stays bounded. Rows without account are ignored.
+    """
+    spark = stream.sparkSession
+    arrived = stream.where(F.col("user_id").isNotNull()).withColumn("_arrived", F.current_timestamp())
+    sessions = arrived.withWatermark("_arrived", copies_within).dropDuplicatesWithinWatermark(["session_id"])
+    own_versions: list[int] = []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select("user_id", F.lit(1).cast("bigint").alias("total_watches"), F.col("watch_duration_minutes").alias("total_duration"), F.col("watch_date").alias("last_watch"))
+        before = [v for v in complete_versions(spark, gold_path) if v < batch_id]
+        if before:
+            changes = changes.unionByName(spark.read.parquet(f"{gold_path}/version={before[-1]}"))
+        merged = changes.groupBy("user_id").agg(
+            F.sum("total_watches").alias("total_watches"),
+            F.coalesce(F.sum("total_duration"), F.lit(0.0)).alias("total_duration"),
+            F.max("last_watch").alias("last_watch"),
         )
-        delta.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
+        merged.write.mode("overwrite").parquet(f"{gold_path}/version={batch_id}")
+        # The version before stays for those who are reading it.
+        for old in own_versions[:-1]:
+            delete_own(spark, f"{gold_path}/version={old}")
+        own_versions[:] = [*own_versions[-1:], batch_id]
 
-    q = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run(q)
+    _run(sessions.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def merge_user_totals(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """The account totals table: every batch's deltas merged by user_id."""
-    deltas = spark.read.parquet(deltas_path)
-    return deltas.groupBy("user_id").agg(
-        F.sum("total_watches").cast("bigint").alias("total_watches"),
-        F.coalesce(F.sum("total_duration"), F.lit(0.0)).alias("total_duration"),
-        F.max("last_watch").alias("last_watch"),
-    )
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the versions of a table that were written to the end, ascending."""
+    names = [n for n in table_names(spark, path) if n.startswith("version=")]
+    return sorted(int(n.partition("=")[2]) for n in names if exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def read_user_totals(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The account totals as of the last complete batch."""
+    return spark.read.parquet(f"{gold_path}/version={complete_versions(spark, gold_path)[-1]}")
 
 
 # Batch upsert of accounts --------------------------------------------------
