@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -44,28 +45,39 @@ _SPACE = r"\s\v\pZ\x{85}\x{1c}-\x{1f}"
 _MARKS = ("\x00", "\x01", "\x02", "\x03")
 
 
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 class ByteLevelEncoder(SpacedEncoder):
     """Token ids of texts, for byte-level tokenizers that keep a space with the word behind it.
 
-    No token of theirs reaches across a space that a word follows, so texts are
-    cut before such spaces and each distinct part is encoded once.
+    No token of theirs reaches across a space that a word follows, or from a
+    letter to a punctuation mark, so texts are cut there and each distinct part
+    is encoded once.
     """
 
+    BYTES = str.maketrans(dict(enumerate(_byte_letters())))
+
     def _part_ids(self, part: str) -> bytes:
         word = part.removeprefix(" ")
-        if word.isascii() and word.isalpha():
-            # The model writes the space before a word as this letter.
-            ids = [token.id for token in self.tokenizer.model.tokenize(part.replace(" ", "Ġ"))]
+        # Nothing comes between a Latin word and the model, which is much faster on its own.
+        if word.isalpha() and max(word) < "\u0250":
+            ids = [token.id for token in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.BYTES))]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def _parts(self, texts: list[str]) -> pa.Array:
         mark = next((m for m in _MARKS if not any(m in t for t in texts)), None)
         whole = pa.array(texts, pa.large_string())
         if mark is None:
             return pa.LargeListArray.from_arrays(pa.array(range(len(texts) + 1), pa.int64()), whole)
-        return pc.split_pattern(pc.replace_substring_regex(whole, f" ([^{_SPACE}])", f"{mark} \\1"), mark)
+        cut = pc.replace_substring_regex(whole, f" ([^{_SPACE}])", f"{mark} \\1")
+        return pc.split_pattern(pc.replace_substring_regex(cut, "([a-z])([.,;:!?)\"])", f"\\1{mark}\\2"), mark)
 
 
 def slices(text: str, size: int = ENCODED_TOGETHER) -> Iterator[str]:
@@ -83,7 +95,7 @@ class TokenFileWriter:
     def __init__(self, sink, length: int, dtype: np.dtype, key_type: pa.DataType):
         self.length = length
         ends = pa.list_(pa.struct({"document": key_type, "end": pa.int32()}))
-        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(dtype), length), "mask": pa.list_(pa.uint8(), length), "ends": ends})
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(dtype), length), "mask": pa.list_(pa.bool_(), length), "ends": ends})
         self.dtype, self.file = dtype, ipc.new_file(sink, self.schema)
         self.ids: list[np.ndarray] = []
         self.waiting, self.keys, self.ends = 0, [], []
@@ -112,7 +124,7 @@ class TokenFileWriter:
         batch = pa.RecordBatch.from_arrays(
             [
                 pa.FixedSizeListArray.from_arrays(pa.array(filled), type=ids_type),
-                pa.FixedSizeListArray.from_arrays(pa.array((np.arange(size) < len(ids)).astype(np.uint8)), type=mask_type),
+                pa.FixedSizeListArray.from_arrays(pa.array(np.arange(size) < len(ids)), type=mask_type),
                 pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.StructArray.from_arrays(told, fields=list(ends_type.value_type)), type=ends_type),
             ],
             schema=self.schema,
@@ -148,12 +160,12 @@ class TokenFile:
     def __len__(self) -> int:
         return (self.batches - 1) * self.together + self._batch(self.batches - 1).num_rows if self.batches else 0
 
-    def __getitem__(self, sequence: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, sequence: int) -> tuple[np.ndarray, pa.BooleanArray]:
         if not 0 <= sequence < len(self):
             raise IndexError(sequence)
         batch, row = self._batch(sequence // self.together), sequence % self.together
-        ids, mask = (batch.column(c).values.to_numpy()[row * self.length : (row + 1) * self.length] for c in (0, 1))
-        return ids, mask
+        ids, mask = (batch.column(c).values.slice(row * self.length, self.length) for c in (0, 1))
+        return ids.to_numpy(), mask
 
     def documents(self) -> Iterator[tuple[object, list[np.ndarray]]]:
         """Every document in order: its key, and its ids in one or more parts."""

@@ -50,7 +50,7 @@ def test_sequences_and_documents_come_back(tmp_path, monkeypatch, sizes):
     for i in r.permutation(len(file))[:50]:
         ids, mask = file[int(i)]
         own = stream[4 * i : 4 * i + 4]
-        assert ids[: len(own)].tolist() == own.tolist() and mask.tolist() == [1] * len(own) + [0] * (4 - len(own))
+        assert ids[: len(own)].tolist() == own.tolist() and mask.to_pylist() == [True] * len(own) + [False] * (4 - len(own))
         assert not ids.flags.owndata
     assert pa.total_allocated_bytes() - before < 1000, "sequences are read in place"
     assert [(k, np.concatenate(p).tolist()) for k, p in file.documents()] == [(str(i), d.tolist()) for i, d in enumerate(docs)]
