@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmetrics.llm.tables import documents, written
+from reelmetrics.llm.tables import documents, interim, written
 
 #: Occurrences and words that a phrase needs, and phrases reported for a language.
 MIN_COUNT = 100
@@ -236,15 +236,17 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     A null language is ``und``; a null text has no words.
     """
     rows = docs.where(F.col(text).isNotNull()).select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    runs = written(_runs(rows, (1,)))
-    totals = written(runs.groupBy("lang").agg(F.sum("n").alias("n")))
-    found = _merged(runs, min_count)
+    with interim(_runs(rows, (1,))) as runs:
+        totals = written(runs.groupBy("lang").agg(F.sum("n").alias("n")))
+        found = _merged(runs, min_count)
     words = _bitmap(found)
     if longest > 1:
-        pairs = _merged(written(_runs(rows, (2,), words)), min_count)
+        with interim(_runs(rows, (2,), words)) as runs:
+            pairs = _merged(runs, min_count)
         found = found.union(pairs)
-        if longest > 2:
-            found = found.union(_merged(written(_runs(rows, tuple(range(3, longest + 1)), words, _bitmap(pairs))), min_count))
+    if longest > 2:
+        with interim(_runs(rows, tuple(range(3, longest + 1)), words, _bitmap(pairs))) as runs:
+            found = found.union(_merged(runs, min_count))
     return found, totals
 
 

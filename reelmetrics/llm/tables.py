@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmetrics.sources.sinks import shared_dir
+from reelmetrics.sources.sinks import delete_own, shared_dir
 from reelmetrics.sources.tables import read_plain
 
 
@@ -33,3 +35,20 @@ def written(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def interim(df: DataFrame) -> Iterator[DataFrame]:
+    """``written``, for a table that is deleted when the block ends."""
+    table = written(df)
+    try:
+        yield table
+    finally:
+        for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
+            delete_own(df.sparkSession, folder)
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores in front until no column of ``df`` has them."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for k in range(len(taken) + 1) if (n := "_" * k + name).lower() not in taken) for name in names]
