@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.llm.tables import documents, written
+from reelmetrics.llm.tables import documents, unused, written
 from reelmetrics.sources.tables import read_plain
 
 #: Words in a window, the shortest passage that counts, and in a hashed gram.
@@ -97,36 +97,50 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     these names are replaced. A window is ``WINDOW`` consecutive words of an
     item, or all words of a shorter item. Null and empty texts have no words
     and are never contaminated; items without id or words match nothing. Rows
-    that share an id are each judged on their own text.
+    that share an id are each judged on their own text; those without id are
+    kept and count as clean.
     """
-    ids = docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words"))
-    items = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("string").alias("item_id"), F.col("text").alias("item_text"))
-    aligned = _aligned(ids, items.select("item_id", _words(F.col("item_text")).alias("words")))
-    found = written(
-        aligned.join(items.select("item_id", _words(F.col("item_text")).alias("item_words")), "item_id")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.collect_set(F.struct("item_id", "shift", "item_words")).alias("_aligned"))
-    )
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_hit", "item_ids", "contaminated")]
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    items = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("string").alias("item_id"), _words(F.col("text")).alias("words"))
+    aligned = written(_aligned(texts.select("doc_id", _words(F.col("text")).alias("words")), items))
+
+    # Only texts with an alignment move, and only their ids meet all others.
+    hit = written(aligned.select("doc_id").distinct())
+    alignments = aligned.join(items, "item_id").groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "shift", F.col("words").alias("item_words"))).alias("aligned"))
     spans = F.expr(
-        f"""flatten(transform(_aligned, a -> transform(
+        f"""flatten(transform(aligned, a -> transform(
             filter(sequence(0, size(a.item_words) - 1), j ->
                 a.shift + j >= 0
                 AND j <= size(a.item_words) - least({WINDOW}, size(a.item_words))
-                AND slice(_words, greatest(a.shift + j, 0) + 1, least({WINDOW}, size(a.item_words)))
+                AND slice(words, greatest(a.shift + j, 0) + 1, least({WINDOW}, size(a.item_words)))
                     = slice(a.item_words, j + 1, least({WINDOW}, size(a.item_words)))),
             j -> struct(a.item_id AS item_id, a.shift + j AS first, a.shift + j + least({WINDOW}, size(a.item_words)) - 1 AS last))))"""
     )
-    judged = (
-        docs.join(found, F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")), "left")
-        .select(*kept, "_aligned", F.when(F.col("_aligned").isNotNull(), _words(F.col(text))).alias("_words"), F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(_WORD)).cast("bigint").alias("n_words"))
-        .withColumn("_spans", F.coalesce(spans, F.expr("array()")))
+    found = written(
+        texts.join(hit, "doc_id", "left_semi")
+        .select("doc_id", F.xxhash64("text").alias("mark"), _words(F.col("text")).alias("words"))
+        .dropDuplicates(["doc_id", "mark"])
+        .join(alignments, "doc_id")
+        .select("doc_id", "mark", spans.alias("spans"))
+        .where(F.size("spans") > 0)
+        .select(
+            "doc_id",
+            "mark",
+            F.size(F.expr("array_distinct(flatten(transform(spans, s -> sequence(s.first, s.last))))")).cast("bigint").alias("n_hit"),
+            F.expr("array_sort(array_distinct(transform(spans, s -> s.item_id)))").alias("item_ids"),
+        )
     )
-    return (
-        judged.withColumn("n_hit", F.size(F.expr("array_distinct(flatten(transform(_spans, s -> sequence(s.first, s.last))))")).cast("bigint"))
-        .withColumn("item_ids", F.expr("array_sort(array_distinct(transform(_spans, s -> s.item_id)))"))
-        .withColumn("contaminated", F.expr(f"n_hit > 0 AND {HIT_SHARE} * n_hit >= n_words"))
-        .drop("_aligned", "_words", "_spans")
+    judged = ("n_words", "n_hit", "item_ids", "contaminated")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in judged]
+    same_id, same_text, size, hits, sharing = unused(docs, "id", "mark", "size", "hits", "sharing")
+    counted = docs.select(*kept, F.xxhash64(text).alias(same_text), F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(_WORD)).cast("bigint").alias(size))
+    found = found.select(F.col("doc_id").alias(same_id), F.col("mark").alias(f"{same_text}_"), F.col("n_hit").alias(hits), F.col("item_ids").alias(sharing))
+    return counted.join(found, (F.col(f"`{doc_id}`") == F.col(same_id)) & (F.col(same_text) == F.col(f"{same_text}_")), "left").select(
+        *kept,
+        F.col(size).alias("n_words"),
+        F.coalesce(hits, F.lit(0)).cast("bigint").alias("n_hit"),
+        F.coalesce(sharing, F.expr("array()")).alias("item_ids"),
+        F.coalesce(F.col(hits) * HIT_SHARE >= F.col(size), F.lit(False)).alias("contaminated"),
     )
 
 
