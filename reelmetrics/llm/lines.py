@@ -10,7 +10,7 @@ are verified with a banded, bit-parallel edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,12 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.llm.tables import documents, written
+from reelmetrics.llm.tables import documents, unused, written
 
-#: Edits between lines that count as one, and the shortest line that is looked at.
-#: Headings, list marks and one-word answers recur for good reasons.
+#: Edits between lines that count as one, and the shortest line that near matches are sought for.
 MAX_EDITS = 2
 MIN_CHARS = 30
+#: Characters of lines that are cut into segments at once.
+KEYED_TOGETHER = 1_000_000
 HASH_SEED = 42
 
 _BASE = 0x9E3779B97F4A7C15
@@ -108,15 +109,27 @@ def segment_keys(lines: list[str], max_edits: int) -> tuple[np.ndarray, np.ndarr
     return np.column_stack(own).view(np.int64), np.column_stack(sought).view(np.int64), signature.view(np.int64)
 
 
+def _line_sets(texts: Iterable[str | None], min_chars: int) -> Iterator[list[str]]:
+    """Different lines of at least ``min_chars`` characters, in lists of a bounded size."""
+    found, size = set(), 0
+    for text in texts:
+        for line in (text or "").split("\n"):
+            if len(line) >= min_chars and line not in found:
+                found.add(line)
+                size += len(line)
+                if size >= KEYED_TOGETHER:
+                    yield list(found)
+                    found, size = set(), 0
+    if found:
+        yield list(found)
+
+
 def _keys(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``(key, line, signature, own)``: segments of lines, and substrings to look up among them."""
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in range(0, len(batch), 500):
-                lines = list({x for t in batch["text"][part : part + 500] if t for x in t.split("\n") if len(x) >= min_chars})
-                if not lines:
-                    continue
+            for lines in _line_sets(batch["text"], min_chars):
                 ids = np.array([xxhash.xxh64_intdigest(x.encode(), HASH_SEED) for x in lines], np.uint64).view(np.int64)
                 own, sought, signature = segment_keys(lines, max_edits)
                 for keys, is_own in ((own, True), (sought, False)):
@@ -166,37 +179,39 @@ def near_lines(docs: DataFrame, lines: DataFrame, max_edits: int, min_chars: int
 
 
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, at, line)`` of every line that repeats an earlier one, exactly or within ``max_edits``.
+    """``(doc_id, at, line, n_chars)`` of every line that repeats an earlier one, exactly or within ``max_edits``.
 
     ``at`` counts the lines of a document from 0, ``line`` is a hash of the
     text. Lines are judged on the input: one that resembles an earlier line goes
     even if that line goes too. Earlier means a smaller id, or an earlier line
-    of the same document. Lines of fewer than ``min_chars`` characters stay, as
-    do all lines of documents without id. Copies of a whole row, id included,
-    count as one document.
+    of the same document. Lines of fewer than ``min_chars`` characters are
+    compared exactly; headings, list marks and one-word answers among them recur for good
+    reasons, so callers may wish to keep them. Blank lines stay, as do all lines of documents without id. Copies of a
+    whole row, id included, count as one document.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     stand = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "words"))
-        .where(F.length("words") >= min_chars)
-        .select("doc_id", "at", F.xxhash64("words").alias("line"))
+        .where(F.trim("words") != "")
+        .select("doc_id", "at", F.xxhash64("words").alias("line"), F.length("words").alias("n_chars"))
     )
     lines = written(stand.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first")))
     near = near_lines(texts, lines, max_edits, min_chars).withColumn("near", F.lit(True))
     judged = written(lines.join(near, "line", "left"))
-    return stand.join(judged, "line").where((F.struct("doc_id", "at") != F.col("first")) | F.col("near")).select("doc_id", "at", "line").distinct()
+    return stand.join(judged, "line").where((F.struct("doc_id", "at") != F.col("first")) | F.col("near")).select("doc_id", "at", "line", "n_chars").distinct()
 
 
 def drop_lines(docs: DataFrame, repeated: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines in ``repeated``; documents of which nothing is left go."""
-    gone = repeated.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("at", "line")).alias("_gone"))
+    same_id, gone = unused(docs, "id", "gone")
+    lost = repeated.groupBy(F.col("doc_id").alias(same_id)).agg(F.collect_set(F.struct("at", "line")).alias(gone))
     kept = F.expr(
-        f"array_join(filter(split(`{text}`, '\\n'), (x, i) -> NOT array_contains(_gone, named_struct('at', i, 'line', xxhash64(x)))), '\\n')"
+        f"array_join(filter(split(`{text}`, '\\n'), (x, i) -> NOT array_contains({gone}, named_struct('at', i, 'line', xxhash64(x)))), '\\n')"
     )
     return (
-        docs.join(gone, F.col(f"`{doc_id}`") == F.col("_id"), "left")
-        .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept))
-        .where(F.col("_gone").isNull() | (F.trim(text) != ""))
+        docs.join(lost, F.col(f"`{doc_id}`") == F.col(same_id), "left")
+        .withColumn(text, F.when(F.col(gone).isNull(), F.col(text)).otherwise(kept))
+        .where(F.col(gone).isNull() | (F.trim(text) != ""))
         .select(*(f"`{c}`" for c in docs.columns))
     )
 

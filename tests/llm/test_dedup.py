@@ -83,10 +83,12 @@ def test_repeated_lines_match_all_pairs(spark):
             line = line[:at] + r.choice(["", "x", "yz"]) + line[at + r.choice([0, 1]) :]
         return line
 
-    rows = [(i, "\n".join(changed(r.choice(base)) for _ in range(r.randint(0, 4)))) for i in range(70)] + [(200, None), (201, "")]
-    stand = [(i, at, line) for i, text in rows if text for at, line in enumerate(text.split("\n")) if len(line) >= lines.MIN_CHARS]
+    base += ["Notes", "Note", " "]
+    rows = [(i, "\n".join(changed(r.choice(base)) if r.random() < 0.8 else "Notes" for _ in range(r.randint(0, 4)))) for i in range(70)] + [(200, None), (201, "")]
+    stand = [(i, at, line) for i, text in rows if text for at, line in enumerate(text.split("\n")) if line.strip(" ")]
     first = {line: (i, at) for i, at, line in reversed(stand)}
-    want = {(i, at) for i, at, x in stand if first[x] != (i, at) or any(p < first[x] and edits(x, y) <= 2 for y, p in first.items())}
+    long = {y: p for y, p in first.items() if len(y) >= lines.MIN_CHARS}
+    want = {(i, at) for i, at, x in stand if first[x] != (i, at) or x in long and any(p < first[x] and edits(x, y) <= 2 for y, p in long.items())}
     docs = table(spark, rows)
     repeated = lines.repeated_lines(docs)
     assert {(x.doc_id, x.at) for x in repeated.collect()} == want
