@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -31,7 +31,7 @@ from reelmetrics.llm.tables import documents, written
 #: One kind of sequence: how many are alike, and ``(length, copies)`` of the pieces in each.
 Pattern = tuple[int, tuple[tuple[int, int], ...]]
 
-#: Pieces that the search for a better plan tries in all, and fillings compared for each sequence.
+#: Steps that the search for a better plan takes in all unless told otherwise, and fillings compared for each sequence.
 MAX_TRIED = 100_000
 MAX_FILLINGS = 16
 #: Characters of text that are encoded at once.
@@ -67,22 +67,24 @@ def best_fit(counts: np.ndarray) -> list[Pattern]:
     return [pattern for patterns in open_bins.values() for pattern in patterns]
 
 
-def fillings(counts: np.ndarray, space: int, waste: int, tries: Iterator[int]) -> Iterator[tuple[int, ...]]:
-    """Lengths that fill ``space`` but for ``waste`` at most, longest first, until ``tries`` end.
+def fillings(counts: np.ndarray, space: int, waste: int, tries: Iterator[int]) -> Iterator[tuple[tuple[int, int], ...]]:
+    """``(length, copies)`` that fill ``space`` but for ``waste`` at most, longest first, until ``tries`` end.
 
-    Dominated fillings are left out: none leaves room for a further piece.
+    Dominated fillings are left out: none leaves room for a further piece of a
+    length that it uses. The search goes one level deeper for each length, so
+    thousands of equal pieces are one step.
     """
     lengths = np.flatnonzero(counts[: space + 1])
-    if not len(lengths):
-        if space <= waste:
-            yield ()
-        return
-    for length, _ in zip(map(int, lengths[::-1]), tries):
-        rest = counts[: length + 1].copy()
-        rest[length] -= 1
-        for more in fillings(rest, space - length, waste, tries):
-            if space - length - sum(more) < lengths[0] or not rest[lengths[0]]:
-                yield (length, *more)
+    if not len(lengths) and space <= waste:
+        yield ()
+    for length in map(int, lengths[::-1]):
+        for copies in range(int(min(space // length, counts[length])), 0, -1):
+            if next(tries, None) is None:
+                return
+            for more in fillings(counts[:length], space - copies * length, waste, tries):
+                left = space - copies * length - sum(n * c for n, c in more)
+                if left < length or copies == counts[length]:
+                    yield ((length, copies), *more)
 
 
 def complete(counts: np.ndarray, sequences: int, tries: Iterator[int]) -> list[Pattern] | None:
@@ -92,43 +94,58 @@ def complete(counts: np.ndarray, sequences: int, tries: Iterator[int]) -> list[P
     if slack < 0:
         return None
 
-    def options(left: np.ndarray, slack: int) -> Iterator[tuple[np.ndarray, int, Pattern]]:
+    left = counts.copy()
+
+    def options() -> Iterator[tuple[Pattern, int]]:
+        """Kinds of sequences around the longest piece left, fullest first, and what they waste in all."""
         longest = int(np.flatnonzero(left)[-1])
         others = left.copy()
         others[longest] -= 1
-        found = islice(fillings(others, size - longest, slack, tries), MAX_FILLINGS)
-        for filling in sorted(set(found), key=sum, reverse=True):
-            length, copies = np.unique([longest, *filling], return_counts=True)
-            waste = size - longest - sum(filling)
-            alike = int(min((left[length] // copies).min(), slack // waste if waste else np.inf))
-            rest = left.copy()
-            rest[length] -= alike * copies
-            yield rest, slack - alike * waste, (alike, tuple(zip(length.tolist(), copies.tolist())))
+        found = []
+        for filling in set(islice(fillings(others, size - longest, slack, tries), MAX_FILLINGS)):
+            pieces = dict(filling)
+            pieces[longest] = pieces.get(longest, 0) + 1
+            waste = size - sum(n * c for n, c in pieces.items())
+            alike = min(int(left[n]) // c for n, c in pieces.items())
+            alike = min(alike, slack // waste) if waste else alike
+            found.append(((alike, tuple(sorted(pieces.items()))), alike * waste))
+        return iter(sorted(found, key=lambda x: (x[1] // x[0][0], x[0])))
 
     if not counts.any():
         return []
-    path, chosen = [options(counts, slack)], []
-    while path:
+    # Pieces are taken out and put back in one table, so a long path of decisions stays small.
+    path, chosen = [options()], []
+    while path and next(tries, None) is not None:
         step = next(path[-1], None)
         if step is None:
             path.pop()
-            chosen = chosen[:-1]
+            if chosen:
+                (alike, pieces), waste = chosen.pop()
+                slack += waste
+                for length, copies in pieces:
+                    left[length] += alike * copies
             continue
-        left, slack, pattern = step
-        chosen.append(pattern)
+        (alike, pieces), waste = step
+        slack -= waste
+        for length, copies in pieces:
+            left[length] -= alike * copies
+        chosen.append(step)
         if not left.any():
-            return chosen
-        path.append(options(left, slack))
+            return [pattern for pattern, _ in chosen]
+        path.append(options())
     return None
 
 
-def plan(counts: np.ndarray) -> list[Pattern]:
-    """As few sequences as best fit and bin completion find for these lengths."""
+def plan(counts: np.ndarray, max_tried: int | None = MAX_TRIED) -> list[Pattern]:
+    """As few sequences as best fit and bin completion find for these lengths.
+
+    The search ends after ``max_tried`` steps, or with None only when no better plan is left to try.
+    """
     size = len(counts) - 1
     best = best_fit(counts)
     used = sum(alike for alike, _ in best)
     fewest = -(-int(np.arange(size + 1) @ counts) // size)
-    tries = iter(range(MAX_TRIED))
+    tries = iter(range(max_tried)) if max_tried is not None else count()
     while used > fewest and (better := complete(counts, used - 1, tries)) is not None:
         best, used = better, sum(alike for alike, _ in better)
     return best
@@ -190,7 +207,7 @@ class SpacedEncoder:
         """The ids of each text."""
         parts = self._parts(texts)
         coded = parts.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if self.characters > self.MAX_CHARACTERS:
             self.known, self.characters = {}, 0
         for part in distinct:
@@ -239,7 +256,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
     return wanted.mapInArrow(pieces, schema)
 
 
-def pack(docs: DataFrame, tokenizer_json: str, max_length: int = 4096, end_id: int = 1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_json: str, max_length: int = 4096, end_id: int = 1, doc_id: str = "doc_id", text: str = "text", max_tried: int | None = MAX_TRIED
+) -> DataFrame:
     """One row per piece: its token ``ids``, its ``sequence_id`` and the ``offset`` there.
 
     ``ids`` holds little-endian 32-bit numbers. Those of a sequence's pieces,
@@ -252,7 +271,7 @@ def pack(docs: DataFrame, tokenizer_json: str, max_length: int = 4096, end_id: i
     counts = np.zeros(max_length + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
-    places = docs.sparkSession.sparkContext.broadcast(Places(plan(counts)))
+    places = docs.sparkSession.sparkContext.broadcast(Places(plan(counts, max_tried)))
 
     # A length that many pieces share is ranked in groups, each behind those before it.
     groups = 1 + int((counts * np.arange(max_length + 1)).max()) // RANKED_TOGETHER

@@ -129,3 +129,20 @@ def test_toxicity_of_unseen_texts():
     chain = toxicity.ToxicityChain([toxicity.word_features(t) for t in texts], labels)
     assert chain.predict("w1 w2 dolt oafish")[1] > 0.5 > chain.predict("w1 w2 w3")[1]
     assert chain.predict(None)[1] < 0.5
+
+
+def test_thousands_of_equal_pieces_are_packed():
+    counts = np.zeros(4097, np.int64)
+    counts[[1, 2049]] = 2000, 10
+    made = packing.plan(counts)
+    assert sum(n for n, _ in made) == 10
+    assert {length: sum(n * c for n, pieces in made for k, c in pieces if k == length) for length in (1, 2049)} == {1: 2000, 2049: 10}
+
+
+def test_an_unlimited_search_finds_the_fewest_sequences():
+    counts = np.zeros(101, np.int64)
+    # Best fit puts 50 and 40 together; only 50, 30, 20 and 40, 40, 20 fill two sequences.
+    for length in (50, 30, 20, 40, 40, 20):
+        counts[length] += 1
+    assert sum(n for n, _ in packing.best_fit(counts)) == 3
+    assert sum(n for n, _ in packing.plan(counts, max_tried=None)) == 2
