@@ -193,7 +193,11 @@ RAW_PROFILE_NUMERIC = {
     "watch_history": ("watch_duration_minutes",),
     "reviews": ("rating",),
 }
-RAW_PROFILE_CATEGORICAL = {"users": ("subscription_plan", "country", "gender")}
+RAW_PROFILE_CATEGORICAL = {
+    "users": ("subscription_plan", "country", "gender"),
+    "movies": ("genre_primary",),
+    "recommendation_logs": ("was_clicked",),
+}
 RAW_PROFILE_DATES = {
     "users": ("subscription_start_date",),
     "reviews": ("review_date",),

@@ -97,11 +97,6 @@ def to_double(c: str | Column) -> Column:
     return nan_to_null(col_of(c).try_cast("double"))
 
 
-def flag_to_int(c: str | Column) -> Column:
-    """Boolean or 0/1 value as int; null stays null."""
-    return col_of(c).cast("int")
-
-
 def in_range_or_null(c: str | Column, lo: float, hi: float) -> Column:
     """Keep a value inside [lo, hi]; anything else, null included, is null."""
     x = col_of(c)
@@ -114,17 +109,17 @@ def clamp(c: str | Column, lo: float, hi: float) -> Column:
     return F.when(x < lo, F.lit(lo)).when(x > hi, F.lit(hi)).otherwise(x)
 
 
-def safe_ratio(num: str | Column, den: str | Column) -> Column:
-    """num / den, or null when den is 0 or null (never raises under ANSI)."""
-    return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
-
-
 def normalize_by(c: str | Column, maximum: Column) -> Column:
     """x / maximum when the maximum is positive, else 0."""
     x = col_of(c).cast("double")
     return F.when(maximum > 0, x / maximum).otherwise(F.lit(0.0))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without outer white space, Unicode kinds included."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+
 def normalized_text(c: str | Column) -> Column:
     """Collapse runs of (Unicode) white space to one space, trim, lower-case."""
     return F.lower(F.trim(F.regexp_replace(col_of(c), r"(?U)\s+", " ")))

@@ -9,8 +9,6 @@ running counts with per-partition offsets give each its positions in the group.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -176,7 +174,3 @@ def frequency_share(df: DataFrame, col: str, count_name: str = "count", share_na
     counts = value_counts(df, col).withColumnRenamed("count", count_name)
     total = first_row(df.agg(F.count(col).alias("n")))["n"]
     return counts.withColumn(share_name, F.col(count_name) / F.lit(total))
-
-
-def is_finite(x: float) -> bool:
-    return x is not None and not math.isnan(x) and not math.isinf(x)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -24,6 +24,7 @@ from reelmetrics.functions.expressions import (
     to_double,
     ts_literal,
 )
+from reelmetrics.operators.analytics import exact_quantiles
 from reelmetrics.sources.tables import FILE_COL, ROW_COL, file_order
 
 
@@ -177,11 +178,11 @@ def first_activity_join_date(users: DataFrame, watch: DataFrame) -> DataFrame:
     return users.join(first, "user_id", "left")
 
 
-def first_activity_over_rows(df: DataFrame, key: str = "user_id", ts: str = "watch_date") -> DataFrame:
-    """Put each key's earliest timestamp on every row (a windowed minimum per key)."""
-    return df.withColumn(
-        "first_activity", F.when(F.col(key).isNotNull(), F.min(ts).over(Window.partitionBy(key)))
-    )
+def stand_in_join_date(users: DataFrame, watch: DataFrame | None) -> DataFrame:
+    """Add ``join_date``: each account's first viewing, or null where there is none or no viewing table."""
+    if watch is None:
+        return users.withColumn("join_date", F.lit(None).cast("timestamp_ntz"))
+    return first_activity_join_date(users, coerce_dates(watch, ("watch_date",))).withColumnRenamed("first_watch", "join_date")
 
 
 def backfill_duration(watch: DataFrame, runtimes: DataFrame, col: str = "watch_duration_minutes") -> DataFrame:
@@ -196,21 +197,20 @@ def backfill_duration(watch: DataFrame, runtimes: DataFrame, col: str = "watch_d
 
 
 def impute_median(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    """Fill nulls with the interpolated median of the non-null values (exact, distributed)."""
-    from reelmetrics.operators.analytics import exact_quantiles
-
+    """Fill nulls and NaN with the interpolated median of the other values (exact, distributed)."""
     median = exact_quantiles(df, [], col, {"m": 0.5}).first()["m"]
-    return df.withColumn(out or col, F.coalesce(F.col(col), F.lit(median).cast("double")))
+    return df.withColumn(out or col, F.coalesce(nan_to_null(F.col(col).cast("double")), F.lit(median).cast("double")))
 
 
-def filter_iqr(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
-    """Keep rows inside [p25 - k IQR, p75 + k IQR] with interpolated quartiles; nulls are dropped."""
-    from reelmetrics.operators.analytics import exact_quantiles
+def within_iqr(df: DataFrame, col: str, k: float = 1.5) -> Column:
+    """Whether a value lies inside [p25 - k IQR, p75 + k IQR], the quartiles of all of ``df``; null for null, false for NaN.
 
+    The fences are fixed here, so the test may be applied after other rows have gone.
+    """
     q = exact_quantiles(df, [], col, {"p25": 0.25, "p75": 0.75}).first()
     p25, p75 = F.lit(q["p25"]).cast("double"), F.lit(q["p75"]).cast("double")
     iqr = p75 - p25
-    return df.where(F.col(col).between(p25 - F.lit(k) * iqr, p75 + F.lit(k) * iqr))
+    return F.col(col).between(p25 - F.lit(k) * iqr, p75 + F.lit(k) * iqr)
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:

@@ -17,15 +17,19 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from reelmetrics.contracts import (
     CATEGORY_LIMIT,
+    CONTRACTS,
     CORRELATION_THRESHOLD,
     DUPLICATE_THRESHOLD,
     METADATA_COLUMNS,
     MIN_COMPLETENESS,
     MISSING_THRESHOLD,
     OUTLIER_Z,
+    RAW_PROFILE_CATEGORICAL,
+    RAW_PROFILE_DATES,
+    RAW_PROFILE_NUMERIC,
 )
 from reelmetrics.functions.expressions import as_timestamp_ntz, ts_literal
-from reelmetrics.sources.tables import POSITION_COLUMNS
+from reelmetrics.sources.tables import POSITION_COLUMNS, add_row_id
 
 
 def _is_missing(df: DataFrame, name: str):
@@ -151,16 +155,10 @@ def outlier_rows(df: DataFrame, cols: list[str], id_cols: list[str], z: float =
     """The rows flagged by ``outlier_stats``: one (column_name, ids..., value) row per flagged value."""
     cols = [c for c in cols if c in df.columns]
     m = _moments(df, cols)
-    parts = []
-    for i, c in enumerate(cols):
-        pred = _outlier_predicate(c, m.getField(f"mean_{i}"), m.getField(f"sd_{i}"), z)
-        parts.append(
-            df.where(pred).select(F.lit(c).alias("column_name"), *id_cols, F.col(c).cast("double").alias("value"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    far = lambda i, c: _outlier_predicate(c, m.getField(f"mean_{i}"), m.getField(f"sd_{i}"), z)
+    flags = (F.when(far(i, c), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))) for i, c in enumerate(cols))
+    flagged = df.select(*id_cols, F.explode(F.array(*flags)).alias("o")).where("o IS NOT NULL")
+    return flagged.select("o.column_name", *id_cols, "o.value")
 
 
 def value_distributions(df: DataFrame, cols: list[str], top: int = 5) -> DataFrame:
@@ -384,25 +382,24 @@ def layer_quality_summary(df: DataFrame, name: str, exclude=METADATA_COLUMNS) ->
 # The nested report ------------------------------------------------------
 
 
+def profiled_columns(df: DataFrame, source: str, stage: str) -> tuple[list[str], list[str], list[str]]:
+    """Numeric, categorical and date columns to profile: by file names on raw tables, by logical names later."""
+    contract = CONTRACTS[source]
+    if stage == "raw":
+        found = (profile.get(source, ()) for profile in (RAW_PROFILE_NUMERIC, RAW_PROFILE_CATEGORICAL, RAW_PROFILE_DATES))
+    else:
+        found = (contract.profile_numeric, contract.profile_categorical, contract.profile_dates)
+    numeric, categorical, dates = ([c for c in columns if c in df.columns] for columns in found)
+    return numeric, categorical, dates
+
+
 def quality_report(df: DataFrame, source: str, as_of: _dt.datetime, stage: str, run: str) -> DataFrame:
     """One nested row: counts, missing values, duplicates, outliers, distributions and date ranges.
 
-    The profiled columns come from the source's contract (logical names on
-    bronze, file names on raw tables). Distributions are complete; which rows
-    are outliers is told by ``outlier_rows``.
+    Distributions are complete; which rows are outliers is saved beside the
+    report by ``save_outliers``.
     """
-    from reelmetrics.contracts import CONTRACTS, RAW_PROFILE_CATEGORICAL, RAW_PROFILE_DATES, RAW_PROFILE_NUMERIC
-
-    contract = CONTRACTS[source]
-    if stage == "raw":
-        numeric = list(RAW_PROFILE_NUMERIC.get(source, ()))
-        categorical = list(RAW_PROFILE_CATEGORICAL.get(source, ()))
-        dates = list(RAW_PROFILE_DATES.get(source, ()))
-    else:
-        numeric, categorical, dates = list(contract.profile_numeric), list(contract.profile_categorical), list(contract.profile_dates)
-    numeric = [c for c in numeric if c in df.columns]
-    categorical = [c for c in categorical if c in df.columns]
-    dates = [c for c in dates if c in df.columns]
+    numeric, categorical, dates = profiled_columns(df, source, stage)
 
     def one(frame: DataFrame, value) -> DataFrame:
         return frame.agg(value.alias("v"))
@@ -468,6 +465,19 @@ def save_quality_report(report: DataFrame, root: str, source: str, stage: str, r
     return path
 
 
+def save_outliers(df: DataFrame, root: str, source: str, stage: str, run: str) -> None:
+    """Write which rows a report counts as outliers, as (column_name, row_id, value) in folders like those of the reports.
+
+    ``row_id`` is the 0-based place of the row in file order. However many outliers
+    there are, they never meet in one row of the report.
+    """
+    numeric = profiled_columns(df, source, stage)[0]
+    if numeric:
+        rows = df.withColumn("row_id", F.col("bronze_id")) if "bronze_id" in df.columns else add_row_id(df, "row_id")
+        path = f"{root}/quality_outliers/source={source}/stage={stage}/run_id={run}"
+        outlier_rows(rows.select("row_id", *numeric), numeric, ["row_id"]).write.mode("overwrite").parquet(path)
+
+
 REPORT_SCHEMA = (
     "timestamp timestamp_ntz, total_records bigint, total_columns int, "
     "missing_values struct<missing_counts: map<string, bigint>, missing_percentages: map<string, double>, "

@@ -7,9 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmetrics.contracts import DEFAULT_AS_OF
-from reelmetrics.functions.expressions import normalized_text, ts_literal
+from reelmetrics.contracts import AGE_MAX, AGE_MIN, DEFAULT_AS_OF
+from reelmetrics.functions.expressions import normalized_text, trimmed, ts_literal
 from reelmetrics.plans import layers
+from reelmetrics.plans.clean_jobs import first_accounts
 from reelmetrics.sources.tables import read_plain
 
 
@@ -96,3 +97,30 @@ def review_helpfulness(spark: SparkSession, source_dir: str) -> DataFrame:
         "movie_id", "title", F.coalesce("n", F.lit(0)).cast("bigint").alias("review_count"),
         F.coalesce("votes", F.lit(0.0)).alias("avg_helpful_votes"), F.coalesce("verified", F.lit(0.0)).alias("verified_share"),
     )
+
+
+def churn_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate of each group of accounts by plan, gender, country, device, age and viewing, against that of all.
+
+    An account without a value for a factor is left out of that factor alone. Lift above 1 means more
+    churn than usual. Accounts are counted once per combination of traits, then per factor.
+    """
+    accounts = first_accounts(spark, source_dir, ("subscription_plan", "gender", "country", "primary_device", "age", "is_active"))
+    watched = read_plain(spark, source_dir, "watch_history").select("user_id", "session_id").distinct().groupBy("user_id").agg(F.count("session_id").alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    texts = {"plan": "subscription_plan", "gender": "gender", "country": "country", "device": "primary_device"}
+    traits = {factor: F.upper(trimmed(column)) for factor, column in texts.items()} | {
+        "age": F.when(F.col("age").between(AGE_MIN, AGE_MAX), (F.floor(F.col("age") / 10) * 10).cast("string")),
+        "sessions": F.when(n == 0, "0").when(n < 10, "1-9").when(n < 100, "10-99").otherwise("100+"),
+    }
+    combined = (
+        accounts.join(watched, "user_id", "left")
+        .groupBy(*(trait.alias(factor) for factor, trait in traits.items()))
+        .agg(F.count("*").alias("n"), F.count_if(~F.col("is_active")).alias("left"))
+    )
+    told = F.explode(F.array(*(F.struct(F.lit(f).alias("factor"), F.col(f).alias("group_value")) for f in traits)))
+    groups = combined.select(told.alias("t"), "n", "left").select("t.*", "n", "left").where("group_value != ''")
+    rates = groups.groupBy("factor", "group_value").agg(F.sum("n").alias("accounts"), F.sum("left").alias("churned")).withColumn("churn_rate", F.col("churned") / F.col("accounts"))
+    of_factor = Window.partitionBy("factor")
+    usual = F.sum("churned").over(of_factor) / F.sum("accounts").over(of_factor)
+    return rates.withColumn("lift", F.try_divide("churn_rate", usual))

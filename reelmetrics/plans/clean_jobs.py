@@ -1,6 +1,6 @@
 """Cleaning and enrichment jobs over the raw tables: imputation, outlier
 fences, stand-in join dates, runtime backfill, review conforming, email
-deduplication and search-query normalisation.
+deduplication, search-query normalisation, and the log of what deduplication drops.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.contracts import AGE_MAX, AGE_MIN, CONTRACTS
-from reelmetrics.functions.expressions import in_range_or_null, normalized_text, parse_timestamp
+from reelmetrics.functions.expressions import in_range_or_null, nan_to_null, normalized_text, parse_timestamp, trimmed
 from reelmetrics.operators import analytics, clean
-from reelmetrics.sources.tables import drop_position, file_order, read_table
+from reelmetrics.sources import sinks
+from reelmetrics.sources.tables import POSITION_COLUMNS, add_row_id, drop_position, file_order, read_table
 
 TOP_QUERIES = 20
 
@@ -25,12 +26,7 @@ def first_accounts(spark: SparkSession, source_dir: str, columns: tuple[str, ...
 def impute_median_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing or invalid account ages filled with the exact median of valid ages."""
     users = first_accounts(spark, source_dir, ("age",)).withColumn("age", in_range_or_null("age", AGE_MIN, AGE_MAX))
-    median = F.lit(analytics.first_row(analytics.exact_quantiles(users, [], "age", {"m": 0.5}))["m"]).cast("double")
-    return users.select(
-        "user_id",
-        F.coalesce(F.col("age"), median).alias("age_filled"),
-        F.col("age").isNull().alias("was_imputed"),
-    )
+    return clean.impute_median(users, "age", "age_filled").select("user_id", "age_filled", F.col("age").isNull().alias("was_imputed"))
 
 
 def iqr_filter_watch_duration(spark: SparkSession, source_dir: str, k: float = 1.5) -> DataFrame:
@@ -38,11 +34,7 @@ def iqr_filter_watch_duration(spark: SparkSession, source_dir: str, k: float = 1
     watch = read_table(spark, source_dir, "watch_history").select(
         "session_id", "user_id", "movie_id", "watch_duration_minutes"
     )
-    q = analytics.first_row(analytics.exact_quantiles(watch, [], "watch_duration_minutes", {"p25": 0.25, "p75": 0.75}))
-    p25, p75 = F.lit(q["p25"]).cast("double"), F.lit(q["p75"]).cast("double")
-    iqr = p75 - p25
-    x = F.col("watch_duration_minutes")
-    return watch.where(x.between(p25 - F.lit(k) * iqr, p75 + F.lit(k) * iqr))
+    return watch.where(clean.within_iqr(watch, "watch_duration_minutes", k))
 
 
 def first_watch_join_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,8 +72,7 @@ def conform_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedup_users_by_email(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first account per normalised email address, with the number of accounts sharing it."""
     users = read_table(spark, source_dir, "users").select("user_id", "email", "_file_path", "_row_index")
-    key = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    keyed = users.withColumn("email_key", key).where(F.col("email_key").isNotNull() & (F.col("email_key") != ""))
+    keyed = users.withColumn("email_key", F.lower(trimmed("email"))).where("email_key != ''")
     return keyed.groupBy("email_key").agg(
         F.min_by("user_id", file_order()).alias("user_id"),
         F.count(F.lit(1)).alias("accounts"),
@@ -100,3 +91,51 @@ def top_search_queries(spark: SparkSession, source_dir: str, k: int = TOP_QUERIE
     return analytics.top_k(counts, k, [F.desc("searches"), F.asc("query_key")]).select(
         "rank", "query_key", "searches", "users"
     )
+
+
+def clean_accounts(spark: SparkSession, source_dir: str, k: float = 1.5) -> DataFrame:
+    """Accounts ready for analysis: gaps filled, one row per email address, spending outliers dropped.
+
+    Ages outside the valid range count as missing and take the median of the others; a
+    missing gender becomes ``Unknown``, a missing plan ``unknown``. The first row of
+    an address stands for it; if its spending is missing or an outlier, the address goes.
+    Median and fences come from all rows of the export, repeats included.
+    """
+    columns = ("user_id", "email", "age", "gender", "subscription_plan", "monthly_spend", *POSITION_COLUMNS)
+    users = read_table(spark, source_dir, "users").select(*columns).withColumn("age", in_range_or_null("age", AGE_MIN, AGE_MAX))
+    filled = clean.impute_median(users, "age").fillna({"gender": "Unknown", "subscription_plan": "unknown"})
+    first = clean.first_per_key(filled.withColumn("email_key", F.lower(trimmed("email"))).where("email_key != ''"), "email_key")
+    return first.where(clean.within_iqr(users, "monthly_spend", k)).select("email_key", "user_id", "age", "gender", "subscription_plan", "monthly_spend")
+
+
+def dropped_duplicates(rows: DataFrame, kept: DataFrame, key: str) -> DataFrame:
+    """Why each row that is not in ``kept`` was dropped: (row_id, key_value, kept_row_id, reason, changed_columns).
+
+    ``kept`` holds the first row of every key. Both tables have ``row_id``. Null and NaN
+    count as equal.
+    """
+    data = sorted(c for c in rows.columns if c != "row_id")
+    value = lambda c: nan_to_null(c) if dict(rows.dtypes)[c] in ("double", "float") else F.col(f"`{c}`")
+    content = lambda df: df.select("row_id", F.col(key).alias("key_value"), F.struct(*(value(c).alias(c) for c in data)).alias("row"))
+    stands = content(kept).withColumnsRenamed({"row_id": "kept_row_id", "row": "kept_row"})
+    met = content(rows).join(stands, "key_value", "left").where("kept_row_id IS NULL OR row_id != kept_row_id")
+    differs = (F.when(~F.col("row").getField(c).eqNullSafe(F.col("kept_row").getField(c)), F.lit(c)) for c in data)
+    changed = F.when(F.col("key_value").isNotNull(), F.concat_ws(",", *differs))
+    reason = F.when(F.col("key_value").isNull(), "no_key").when(F.col("changed_columns") == "", "copy").otherwise("conflict")
+    return met.withColumn("changed_columns", changed).select("row_id", "key_value", "kept_row_id", reason.alias("reason"), "changed_columns")
+
+
+def duplicate_resolution_log(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Deduplicate accounts and titles, and log every dropped row with the row that stands for it.
+
+    Writes ``resolved/users``, ``resolved/movies`` and ``resolved/log``; kept and logged rows
+    together are all rows of the exports.
+    """
+    base = f"{sinks.lake_root(spark, root)}/resolved"
+    logs = []
+    for source in ("users", "movies"):
+        key = CONTRACTS[source].key
+        rows = drop_position(add_row_id(read_table(spark, source_dir, source), "row_id"))
+        kept = sinks.write_and_keep(clean.first_per_key(rows, key, F.col("row_id")), f"{base}/{source}")
+        logs.append(dropped_duplicates(rows, kept, key).select(F.lit(source).alias("source"), "*"))
+    return sinks.write_and_keep(logs[0].union(logs[1]), f"{base}/log")

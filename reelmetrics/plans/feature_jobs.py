@@ -96,7 +96,7 @@ def engineer_features(
     users = users.withColumns({c: F.col(c).cast("double") for c in NUMERIC})
     df = features.temporal_features(users, as_of)
     df = features.one_hot_encode(df, CATEGORICAL, unique_names=True)
-    scaled_cols = NUMERIC + ["subscription_length_days", "days_since_last_payment"]
+    scaled_cols = NUMERIC + ["subscription_length_days", "days_since_last_payment", "join_month", "join_day_of_week", "join_quarter"]
     params = features.fit_scaler(df, scaled_cols, "standard")
     root = sinks.lake_root(spark, root)
     run = sinks.run_id(as_of)
@@ -104,6 +104,4 @@ def engineer_features(
     sinks.write_table(params.coalesce(1), scaler_path)
     df = features.apply_scaler(df, spark.read.parquet(scaler_path), scaled_cols)
     df = features.interaction_features(df, scaled_cols)
-    path = f"{root}/features/engineered/run_id={run}/features"
-    sinks.write_table(df, path)
-    return spark.read.parquet(path)
+    return sinks.write_and_keep(df, f"{root}/features/engineered/run_id={run}/features")

@@ -13,9 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmetrics.contracts import DEFAULT_AS_OF, RAW_REQUIRED, RAW_SCHEMAS, SOURCES
+from reelmetrics.contracts import DEFAULT_AS_OF, RAW_SCHEMAS, SOURCES
 from reelmetrics.operators import kpis, quality
-from reelmetrics.operators.clean import MissingColumnsError
 from reelmetrics.plans import layers
 from reelmetrics.sources import sinks
 from reelmetrics.sources.tables import drop_position, land_csv
@@ -39,10 +38,15 @@ def _shared_silver(spark, source_dir, names, as_of=DEFAULT_AS_OF, columns=_KPI_C
 
 
 def _saved(df: DataFrame, root: str | None, layer: str, table: str) -> DataFrame:
-    """Write a table of a layer and return it as read back."""
-    path = sinks.layer_path(sinks.lake_root(df.sparkSession, root), layer, table)
-    sinks.write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    """Write a table of a layer and return its rows; they stay readable when the job runs again."""
+    return sinks.write_and_keep(df, sinks.layer_path(sinks.lake_root(df.sparkSession, root), layer, table))
+
+
+def _landed(df: DataFrame, root: str | None, table: str) -> DataFrame:
+    """Write a bronze table and return its rows, read from the sources again: bronze is as large as they are, and cheap to derive."""
+    df = drop_position(df)
+    sinks.write_table(df, sinks.layer_path(sinks.lake_root(df.sparkSession, root), "bronze", table))
+    return df
 
 
 # Bronze and silver tables -------------------------------------------------
@@ -59,14 +63,15 @@ BRONZE_WATCH_COLUMNS = (
 def bronze_users(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Write and return bronze accounts: every row, logical names, parsed join date, upper-cased country, valid ages."""
     raw = layers.load_raw(spark, source_dir, ("users",))
-    return _saved(drop_position(layers.bronze_table(raw["users"], "users", as_of)), root, "bronze", "users_bronze").select(*BRONZE_USER_COLUMNS)
+    watch = layers.viewing_for_join_dates(spark, source_dir, raw["users"])
+    return _landed(layers.bronze_table(raw["users"], "users", as_of, raw_watch=watch), root, "users_bronze").select(*BRONZE_USER_COLUMNS)
 
 
 def bronze_watch_history(spark: SparkSession, source_dir: str, as_of: _dt.datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     """Write and return bronze viewing rows: every row, a completion flag against the first catalogue runtime, row ids."""
     raw = layers.load_raw(spark, source_dir, ("watch_history", "movies"))
     df = layers.bronze_table(raw["watch_history"], "watch_history", as_of, raw["movies"])
-    return _saved(drop_position(df), root, "bronze", "watch_history_bronze").select(*BRONZE_WATCH_COLUMNS)
+    return _landed(df, root, "watch_history_bronze").select(*BRONZE_WATCH_COLUMNS)
 
 
 def silver_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,7 +173,8 @@ def _profiler(spark: SparkSession, root: str, as_of: _dt.datetime):
     run = sinks.run_id(as_of)
 
     def profile(df: DataFrame, source: str, stage: str) -> None:
-        quality.save_quality_report(quality.quality_report(df, source, as_of, stage, run), root, source, stage, run)
+        quality.save_quality_report(quality.quality_report(drop_position(df), source, as_of, stage, run), root, source, stage, run)
+        quality.save_outliers(df, root, source, stage, run)
 
     return profile
 
@@ -197,6 +203,13 @@ def bronze_layer(
     return _count_rows(paths, spark, "source")
 
 
+def bronze_accounts(spark: SparkSession, source_dir: str, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the six raw tables as bronze and return the accounts among them, with what stands in for absent columns."""
+    bronze_layer(spark, source_dir, root, as_of)
+    saved = spark.read.parquet(sinks.layer_path(root, "bronze", "users_bronze"))
+    return saved.select(*(c for c in BRONZE_USER_COLUMNS if c != "data_source"))
+
+
 def silver_layer(
     spark: SparkSession, source_dir: str, root: str | None = None, as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -272,9 +285,6 @@ def run_lake_from_csv(spark: SparkSession, exports: str, root: str | None = None
     """
     root = sinks.lake_root(spark, root)
     raw = {name: land_csv(spark, f"{exports.rstrip('/')}/{name}.csv", f"{root}/landed/{name}", RAW_SCHEMAS[name]) for name in SOURCES}
-    missing = {name: [c for c in RAW_REQUIRED[name] if c not in df.columns] for name, df in raw.items()}
-    if any(missing.values()):
-        raise MissingColumnsError("CSV exports", [f"{name}.{c}" for name, columns in missing.items() for c in columns])
     _run(spark, raw, root, as_of)
     bronze = _count_rows({name: sinks.layer_path(root, "bronze", f"{name}_bronze") for name in SOURCES}, spark, "metric")
     gold = read_gold_summary(spark, root, as_of)

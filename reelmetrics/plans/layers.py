@@ -41,10 +41,6 @@ def load_raw(
     return out
 
 
-def _positioned_movies(raw_movies: DataFrame) -> DataFrame:
-    return clean.apply_aliases(raw_movies, CONTRACTS["movies"].aliases)
-
-
 def bronze_table(
     raw: DataFrame,
     source: str,
@@ -52,11 +48,13 @@ def bronze_table(
     raw_movies: DataFrame | None = None,
     row_ids: bool = True,
     enrich: bool = True,
+    raw_watch: DataFrame | None = None,
 ) -> DataFrame:
     """One bronze table: aliases, typing, enrichment, metadata and a dense ``bronze_id``.
 
     Every input row is kept. Accounts get an upper-cased country and ages
-    outside 13..100 nulled; viewing rows get ``completed`` against the
+    outside 13..100 nulled, and where the export has no join date, that of their
+    first viewing in ``raw_watch``; viewing rows get ``completed`` against the
     runtime of each movie's first catalogue row (``raw_movies``).
     ``row_ids`` and ``enrich`` can be turned off when the table only feeds
     silver lazily (file order then comes from the scan positions, and silver
@@ -70,15 +68,12 @@ def bronze_table(
     if source == "users":
         df = clean.normalize_country(df)
         df = clean.null_out_of_range(df, "age")
+        if "join_date" not in df.columns:
+            df = clean.stand_in_join_date(df, raw_watch)
     if enrich and source == "watch_history" and "completed" not in df.columns:
-        if raw_movies is not None:
-            movies = clean.conform(_positioned_movies(raw_movies), CONTRACTS["movies"], with_defaults=False)
-            runtimes = clean.catalogue_runtime(movies, "duration")
-            dur = "watch_duration" if "watch_duration" in df.columns else None
-            if dur is None:
-                df = df.withColumn("completed", F.lit(0))
-            else:
-                df = clean.derive_completed(df, runtimes, dur)
+        movies = None if raw_movies is None else clean.conform(raw_movies, CONTRACTS["movies"], with_defaults=False)
+        if movies is not None and "duration" in movies.columns and "watch_duration" in df.columns:
+            df = clean.derive_completed(df, clean.catalogue_runtime(movies, "duration"))
         else:
             df = df.withColumn("completed", F.lit(0))
     df = clean.add_optional_defaults(df, contract.defaults)
@@ -86,15 +81,30 @@ def bronze_table(
 
 
 def bronze_tables(
-    raw: dict[str, DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF, row_ids: bool = True, enrich: bool = True
+    raw: dict[str, DataFrame],
+    as_of: _dt.datetime = DEFAULT_AS_OF,
+    row_ids: bool = True,
+    enrich: bool = True,
+    raw_watch: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """All bronze tables, lazily. A source lacking required columns raises here."""
+    """All bronze tables, lazily. Absent required columns raise here, named for all tables at once."""
+    missing = [f"{name}.{c}" for name, df in raw.items() for c in CONTRACTS[name].required if c not in clean.apply_aliases(df, CONTRACTS[name].aliases).columns]
+    if missing:
+        raise clean.MissingColumnsError("source tables", missing)
+    if raw_watch is None and enrich:
+        raw_watch = raw.get("watch_history")
     return {
-        name: bronze_table(df, name, as_of, raw.get("movies"), row_ids=row_ids, enrich=enrich)
+        name: bronze_table(df, name, as_of, raw.get("movies"), row_ids=row_ids, enrich=enrich, raw_watch=raw_watch)
         for name, df in raw.items()
     }
 
 
+def viewing_for_join_dates(spark: SparkSession, source_dir: str, raw_users: DataFrame) -> DataFrame | None:
+    """The viewing table if accounts come without a join date, else nothing."""
+    dated = "join_date" in clean.apply_aliases(raw_users, CONTRACTS["users"].aliases).columns
+    return None if dated else read_table(spark, source_dir, "watch_history")
+
+
 def silver_users(bronze_users: DataFrame) -> DataFrame:
     """Accounts with a key, first row per user_id in file order."""
     df = clean.coerce_numerics(bronze_users, ("age",))
@@ -166,7 +176,9 @@ def silver_from_source(
     """
     needed = tuple(dict.fromkeys(("users", "movies") + tuple(names)))
     raw = load_raw(spark, source_dir, needed, columns)
-    return silver_tables(bronze_tables(raw, as_of, row_ids=False, enrich=False))
+    dates_wanted = "join_date" in (columns or {}).get("users", ("join_date",))
+    raw_watch = viewing_for_join_dates(spark, source_dir, raw["users"]) if dates_wanted else None
+    return silver_tables(bronze_tables(raw, as_of, row_ids=False, enrich=False, raw_watch=raw_watch))
 
 
 def gold_tables(silver: dict[str, DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF) -> dict[str, object]:
@@ -190,7 +202,7 @@ def build_bronze(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_o
     bronze = bronze_tables(raw, as_of)
     if profile is not None:
         for name, df in raw.items():
-            profile(drop_position(df), name, "raw")
+            profile(df, name, "raw")
     out = {}
     for name, df in bronze.items():
         path = sinks.layer_path(root, "bronze", f"{name}_bronze")

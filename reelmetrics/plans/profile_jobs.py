@@ -179,13 +179,14 @@ REPORT_SCHEMA_COLUMNS = ("source", "stage", "run_id", "timestamp", "total_record
 def quality_report(
     spark: SparkSession, source_dir: str, root: str | None = None, as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Profile each raw table into a nested report, save it as JSON, and return the saved reports."""
+    """Profile each raw table into a nested report, save it as JSON beside a list of the outlier rows, and return the saved reports."""
     root = sinks.lake_root(spark, root)
     run = sinks.run_id(as_of)
     for source in SOURCES:
-        df = read_plain(spark, source_dir, source)
-        report = quality.quality_report(df, source, as_of, "raw", run)
+        df = read_table(spark, source_dir, source)
+        report = quality.quality_report(drop_position(df), source, as_of, "raw", run)
         quality.save_quality_report(report, root, source, "raw", run)
+        quality.save_outliers(df, root, source, "raw", run)
     return quality.load_reports(spark, root).where((F.col("stage") == "raw") & (F.col("run_id") == run))
 
 

@@ -13,7 +13,6 @@ import datetime as _dt
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LAKE_FOLDER = "reelmetrics-lake"
 
@@ -44,9 +43,9 @@ def run_id(as_of: _dt.datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%S")
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Overwrite one table as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def write_layer(tables: dict[str, DataFrame], root: str, layer: str) -> dict[str, str]:
@@ -134,5 +133,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def with_literal(df: DataFrame, **values) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
+def write_and_keep(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Overwrite one table and return its rows, which stay readable when a later run overwrites it again."""
+    kept = materialize(df)
+    write_table(kept, path, partition_by)
+    return kept
