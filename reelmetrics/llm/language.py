@@ -34,6 +34,8 @@ FAMILIES = {
 FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNDETERMINED = "und"
 FEATURES = 4096
+#: Trigrams hashed at once; their arrays take about forty bytes each, and texts may be very long.
+BLOCK = 1 << 18
 #: Expected number of labelled documents per language that a model is fitted on.
 SAMPLE_PER_LANGUAGE = 500
 
@@ -48,12 +50,16 @@ def letter_trigrams(text: str | None) -> np.ndarray | None:
     """
     if not text or not any(map(str.isalpha, text)):
         return None
-    data = b" " + b" ".join(text.lower().encode().translate(_LETTERS).split()) + b" "
-    b = np.frombuffer(data, np.uint8).astype(np.uint32)
-    if len(b) < 3:
-        return None
-    hashed = (b[:-2] * np.uint32(0x9E3779B1) ^ b[1:-1] * np.uint32(0x85EBCA6B) ^ b[2:] * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F)
-    return np.sqrt(np.bincount(hashed >> np.uint32(20), minlength=FEATURES) / len(hashed))
+    data = np.frombuffer(b" " + text.lower().encode().translate(_LETTERS) + b" ", np.uint8)
+    letter = data != 0x20
+    data = data[letter | np.append(True, letter[:-1])]  # one space between words
+    n = len(data) - 2
+    counts = np.zeros(FEATURES, np.int64)
+    for start in range(0, n, BLOCK):
+        b = data[start : start + BLOCK + 2].astype(np.uint32)
+        hashed = (b[:-2] * np.uint32(0x9E3779B1) ^ b[1:-1] * np.uint32(0x85EBCA6B) ^ b[2:] * np.uint32(0xC2B2AE35)) * np.uint32(0x27D4EB2F)
+        counts += np.bincount(hashed >> np.uint32(20), minlength=FEATURES)
+    return np.sqrt(counts / n)
 
 
 def _one_versus_one(x: np.ndarray, label: np.ndarray) -> dict[tuple[str, str], np.ndarray]:
