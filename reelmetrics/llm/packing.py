@@ -35,7 +35,7 @@ Pattern = tuple[int, tuple[tuple[int, int], ...]]
 MAX_TRIED = 100_000
 MAX_FILLINGS = 16
 #: Characters of text that are encoded at once.
-ENCODED_TOGETHER = 1_000_000
+ENCODED_TOGETHER = 250_000
 #: Tokens in pieces of one length that are ranked together.
 RANKED_TOGETHER = 16_000_000
 
@@ -235,10 +235,12 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, max_length: int, end_id:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            texts = pd.Series(batch.column(1).to_pylist(), dtype=object).fillna("")
-            for some in texts.groupby(texts.str.len().cumsum() // ENCODED_TOGETHER).groups.values():
-                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts[some].tolist())]
-                cut = [(row, i, at, x[at : at + max_length]) for row, x in zip(some, ids) for i, at in enumerate(range(0, len(x), max_length))]
+            texts = batch.column(1).fill_null("")
+            block = np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64) // ENCODED_TOGETHER
+            ends = (np.flatnonzero(np.diff(block, append=-1)) + 1).tolist()
+            for first, end in zip([0, *ends], ends):
+                ids = [np.append(x, np.uint32(end_id)) for x in encoder.encode(texts[first:end].to_pylist())]
+                cut = [(row, i, at, x[at : at + max_length]) for row, x in enumerate(ids, first) for i, at in enumerate(range(0, len(x), max_length))]
                 row, piece, start, parts = zip(*cut)
                 yield pa.RecordBatch.from_arrays(
                     [
