@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from reelmetrics.llm import chat, language, licenses, packing, toxicity
+from reelmetrics.llm import chat, language, license_texts, licenses, packing, toxicity
 
 
 def fewest_sequences(lengths, size):
@@ -111,6 +111,21 @@ def test_license_phrases_and_labels(spark):
     assert rows[1]["labels"] == "gpl,gpl-3" and "cc-by-nc" in rows[0]["labels"]
 
 
+def test_license_notices_need_their_phrases_in_place():
+    notice = " ".join(license_texts.NOTICES["gpl-3"].split()).replace("[", "").replace("]", "")
+    index = licenses.LicenseIndex({})
+    labels = lambda text: licenses.scan(text, index)["labels"]
+    assert labels(notice) == "gpl,gpl-3"
+    assert labels("x " * 5000 + notice.replace("This program", "The fine program named x") + " Needs library version 2") == "gpl,gpl-3"
+    assert labels(notice.replace("of the License, or", "(not version 2)")) == "gpl,gpl-3"
+    assert labels(notice.replace("version 3", "version 4")) == "gpl"
+    assert labels("GNU General Public License. " + "x " * 30 + "version 3") == "gpl"
+    for label, text in license_texts.NOTICES.items():
+        shown = text.replace("[", "").replace("]", "")
+        assert label in labels(shown).split(",") and label in labels("/* " + shown.upper().replace(", ", ",\n * ")).split(",")
+    assert licenses.scan(notice, index)["score"] == 1.0 and licenses.scan("version 3", index)["score"] == 0.0
+
+
 def test_languages_held_out(spark, data_root):
     found = language.document_languages(spark, os.path.join(data_root, "sf0.01"))
     known = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "lang")
