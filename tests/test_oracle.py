@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from reelmetrics.contracts import SOURCES
-from reelmetrics.plans import audience_jobs, clean_jobs, dashboard_jobs, journey_jobs, lake_jobs, profile_jobs, quarantine_jobs, snapshot_jobs
+from reelmetrics.plans import audience_jobs, clean_jobs, dashboard_jobs, journey_jobs, lake_jobs, profile_jobs, quarantine_jobs, search_jobs, snapshot_jobs
 from reelmetrics.plans.oracle import load_oracle_sql
 from tests.conftest import assert_same_rows
 
@@ -35,6 +35,7 @@ JOBS = {
     "review_helpfulness": (audience_jobs.review_helpfulness, ["movie_id"]),
     "recommendation_attribution": (journey_jobs.recommendation_attribution, ["algorithm_version"]),
     "search_to_watch_funnel": (journey_jobs.search_to_watch_funnel, ["query_key"]),
+    "search_suggestions": (search_jobs.search_suggestions, ["typed", "rank"]),
     "clean_accounts": (clean_jobs.clean_accounts, ["email_key"]),
     "churn_factors": (audience_jobs.churn_factors, ["factor", "group_value"]),
     "retention_training_set": (snapshot_jobs.retention_training_set, ["snapshot_date", "user_id"]),
