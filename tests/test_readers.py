@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmetrics.contracts import DEFAULT_AS_OF, KPI_TABLES
 from reelmetrics.operators import analytics, clean, quality
 from reelmetrics.plans import layers, profile_jobs
-from reelmetrics.sources.tables import read_csv_table, read_json_table
+from reelmetrics.sources.tables import FILE_COL, ROW_COL, add_row_id, read_csv_table, read_json_table
 
 
 def test_null_tokens_leave_a_numeric_column_numeric(spark, tmp_path):
@@ -64,3 +64,18 @@ def test_a_duration_that_is_no_number_takes_the_runtime(spark):
     runtimes = spark.createDataFrame([(1, 90.0)], "movie_id long, _runtime double")
     rows = clean.backfill_duration(watch, runtimes).collect()
     assert sorted((r.movie_id, r.watch_duration or 0, r.filled) for r in rows) == [(1, 5.0, False), (1, 90.0, True), (1, 90.0, True), (2, 0, False)]
+
+
+def test_numbering_rows_leaves_them_in_the_tasks_that_read_them(spark):
+    # Two made-up files, the first of 600 rows.
+    rows = spark.range(0, 1000, 1, 4).select(
+        "id", F.when(F.col("id") < 600, "a").otherwise("b").alias(FILE_COL), F.when(F.col("id") < 600, F.col("id")).otherwise(F.col("id") - 600).alias(ROW_COL), F.spark_partition_id().alias("read_in")
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        numbered = add_row_id(rows, "place").select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.id, r.place) for r in numbered) == [(i, i) for i in range(1000)]
+    assert all(r.task == r.read_in for r in numbered)
