@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmetrics.contracts import DEFAULT_AS_OF, KPI_TABLES
 from reelmetrics.operators import analytics, clean, quality
 from reelmetrics.plans import layers, profile_jobs
-from reelmetrics.sources.tables import FILE_COL, ROW_COL, add_row_id, read_csv_table, read_json_table
+from reelmetrics.sources.tables import FILE_COL, ROW_COL, add_row_id, land_csv, read_csv_table, read_json_table
 
 
 def test_null_tokens_leave_a_numeric_column_numeric(spark, tmp_path):
@@ -79,3 +79,18 @@ def test_numbering_rows_leaves_them_in_the_tasks_that_read_them(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted((r.id, r.place) for r in numbered) == [(i, i) for i in range(1000)]
     assert all(r.task == r.read_in for r in numbered)
+
+
+def test_landed_exports_are_numbered_without_moving_their_rows(spark, tmp_path):
+    (tmp_path / "t.csv").mkdir()
+    for n in (0, 1):
+        (tmp_path / "t.csv" / f"{n}.csv").write_text("id\n" + "".join(f"{i}\n" for i in range(3 * n, 3 * n + 3)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        landed = land_csv(spark, str(tmp_path / "t.csv"), str(tmp_path / "landed"), "id bigint")
+        plan, rows = landed._jdf.queryExecution().executedPlan().toString(), landed.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.id, r[ROW_COL]) for r in rows) == [(i, i % 3) for i in range(6)]
+    assert "SortMergeJoin" not in plan
