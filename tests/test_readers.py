@@ -94,3 +94,11 @@ def test_landed_exports_are_numbered_without_moving_their_rows(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted((r.id, r[ROW_COL]) for r in rows) == [(i, i % 3) for i in range(6)]
     assert "SortMergeJoin" not in plan
+
+
+def test_repeated_rows_are_counted_without_moving_their_values(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, float("nan")), (None, None, float("nan")), ("", "a", None), ("a", "", None)]
+    found = quality.duplicate_stats(spark.createDataFrame(rows, "first string, second string, x double"))
+    assert found.first()[:2] == (7, 2)
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("first#" in line or "second#" in line for line in moved)
