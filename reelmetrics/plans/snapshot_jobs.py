@@ -90,8 +90,13 @@ def retention_training_set(spark: SparkSession, source_dir: str, root: str | Non
 
     Sessions of unknown accounts or titles, without a date or dated from ``as_of`` on, don't count; copies count once.
     """
-    watch = read_plain(spark, source_dir, "watch_history").where(F.col("watch_date") < ts_literal(as_of))
-    sessions = watch.select("session_id", "user_id", "movie_id", "watch_date", "watch_duration_minutes").dropDuplicates(["session_id"])
+    watch = read_plain(spark, source_dir, "watch_history")
+    rows = watch.count()
+    dated = watch.where(F.col("watch_date") < ts_literal(as_of)).select("session_id", "user_id", "movie_id", "watch_date", "watch_duration_minutes")
+    # Hardly any session has a copy: looking for copies before the shuffle would only hold a whole file split in memory.
+    sessions = dated.repartition("session_id").dropDuplicates(["session_id"])
     for table, key in (("users", "user_id"), ("movies", "movie_id")):
         sessions = sessions.join(read_plain(spark, source_dir, table).select(key), key, "left_semi")
-    return sinks.write_and_keep(account_snapshots(sessions, as_of), f"{sinks.lake_root(spark, root)}/training/retention/run_id={sinks.run_id(as_of)}", ("snapshot_date",))
+    path = f"{sinks.lake_root(spark, root)}/training/retention/run_id={sinks.run_id(as_of)}"
+    with sinks.bounded_tasks(spark, rows):
+        return sinks.write_and_keep(account_snapshots(sessions, as_of), path, ("snapshot_date",))

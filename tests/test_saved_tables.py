@@ -11,6 +11,7 @@ from reelmetrics.functions.expressions import parse_timestamp
 from reelmetrics.operators import features
 from reelmetrics.operators.clean import MissingColumnsError
 from reelmetrics.plans import clean_jobs, dashboard_jobs, feature_jobs, lake_jobs, layers, profile_jobs, quarantine_jobs
+from reelmetrics.sources import sinks
 from reelmetrics.sources.tables import add_row_id, land_csv
 
 
@@ -140,3 +141,14 @@ def test_calendar_features_are_scaled_and_multiplied(spark, small_dir, tmp_path)
     figures = made.agg(F.avg("join_month").alias("mean"), F.stddev_pop("join_month").alias("spread")).first()
     assert figures.mean == pytest.approx(0, abs=1e-9) and figures.spread == pytest.approx(1)
     assert {"join_month_x_join_quarter", "age_x_join_day_of_week"} <= set(made.columns)
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark):
+    names = "spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = [spark.conf.get(n) for n in names]
+    with sinks.bounded_tasks(spark, 1):
+        assert spark.conf.get(names[0]) == before[0]
+    with pytest.raises(ZeroDivisionError), sinks.bounded_tasks(spark, 40 * sinks.TASK_ROWS):
+        assert spark.conf.get(names[0]) == "40"
+        1 / 0
+    assert [spark.conf.get(n) for n in names] == before
