@@ -1,6 +1,7 @@
 """The account totals are right after every batch and after restarts. All sessions are made up for the test."""
 
 import datetime as dt
+import json
 import random
 
 from reelmetrics.streaming import jobs
@@ -26,3 +27,14 @@ def test_totals_are_right_after_every_batch_and_restart(spark, tmp_path):
         assert {x.user_id: (x.total_watches, x.total_duration, x.last_watch) for x in jobs.read_user_totals(spark, gold).collect()} == want
     # A batch that is repeated starts from the version before it.
     assert len(jobs.complete_versions(spark, gold)) >= 2
+
+
+def test_session_ids_are_kept_on_disk(spark, tmp_path):
+    rows = spark.createDataFrame([("s1", 1, None, 5.0)], "session_id string, user_id long, watch_date timestamp_ntz, watch_duration_minutes double")
+    rows.write.parquet(str(tmp_path / "landing"))
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    jobs.upsert_user_totals(jobs.landing_stream(spark, str(tmp_path / "landing"), rows.schema), str(tmp_path / "gold"), str(tmp_path / "checkpoint"))
+    used = json.loads((tmp_path / "checkpoint" / "offsets" / "0").read_text().splitlines()[1])["conf"]
+    assert used[setting].endswith(".RocksDBStateStoreProvider")
+    assert spark.conf.get(setting) == before
