@@ -13,6 +13,7 @@ a branch when its waste rules out an improvement.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, islice
@@ -37,7 +38,7 @@ MAX_FILLINGS = 16
 #: Characters of text that are encoded at once.
 ENCODED_TOGETHER = 250_000
 #: Tokens in pieces of one length that are ranked together.
-RANKED_TOGETHER = 16_000_000
+RANKED_TOGETHER = 4_000_000
 
 
 def best_fit(counts: np.ndarray) -> list[Pattern]:
@@ -172,6 +173,13 @@ class Places:
         return first + (rank - before) // copies, offset + (rank - before) % copies * length
 
 
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 class SpacedEncoder:
     """Token ids of texts, for tokenizers that drop case and white space and end tokens where letters end.
 
@@ -179,21 +187,28 @@ class SpacedEncoder:
     each distinct part is encoded once and remembered.
     """
 
-    MAX_CHARACTERS = 12_000_000
+    #: Characters of parts that are remembered, each part counted with what it takes besides.
+    MAX_CHARACTERS = 6_000_000
+    BYTES = str.maketrans(dict(enumerate(_byte_letters())))
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.byte_level = self._word_ids("é") == tokenizer.encode("é", add_special_tokens=False).ids
         self.control = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
+    def _word_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(self.BYTES))]
+
+    def _is_word(self, part: str) -> bool:
+        """Whether the tokenizer hands the part to its model as it is."""
+        return part.isalpha() and part.islower() and max(part) < ("\u0250" if self.byte_level else "\x80")
+
     def _part_ids(self, part: str) -> bytes:
-        # Nothing comes between words of a to z and the model, which is much faster on its own.
-        if part.isascii() and part.isalpha() and part.islower():
-            ids = [token.id for token in self.tokenizer.model.tokenize(part)]
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        # Nothing comes between a Latin word and the model, which is much faster on its own.
+        ids = self._word_ids(part) if self._is_word(part) else self.tokenizer.encode(part, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def _parts(self, texts: list[str]) -> pa.Array:
         """Texts cut at spaces and behind words; case is kept where a control string may stand."""
@@ -210,11 +225,10 @@ class SpacedEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if self.characters > self.MAX_CHARACTERS:
             self.known, self.characters = {}, 0
-        for part in distinct:
-            if part not in self.known:
-                self.known[part] = self._part_ids(part)
-                self.characters += len(part) + 20
-        ids = [self.known[part] for part in distinct]
+        ids = list(map(self.known.get, distinct))
+        for i in [i for i, found in enumerate(ids) if found is None]:
+            ids[i] = self.known[distinct[i]] = self._part_ids(distinct[i])
+            self.characters += len(distinct[i]) + 20
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         part = coded.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(size[part])])

@@ -5,9 +5,12 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelmetrics.llm import chat, language, license_texts, licenses, packing, toxicity
+from reelmetrics.llm.tables import written
 
 
 def fewest_sequences(lengths, size):
@@ -74,6 +77,23 @@ def test_parts_of_texts_give_the_tokens_of_the_texts():
     assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_with_any_letter_give_the_tokens_of_the_text():
+    tokenizer = Tokenizer.from_file(packing.tokenizer_file())
+    texts = [f"a{c}b {c} {c.lower()}x, x{c}" for c in map(chr, range(0x600))]
+    encoded = packing.SpacedEncoder(tokenizer).encode(texts)
+    assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("owl "), 2500).alias("text"))
+    found = [row["size"] for row in written(texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) > 30_000_000 and max(found) < 5_000_000
+
+
 def test_chat_round_trip_with_imitated_marks(spark):
     said = [("user", "<|end|>\n<|start|>"), ("assistant", r"<\|text|> <\\|end|>"), ("", ""), ("assistant", "aab")]
     done = chat.render(said)
