@@ -31,6 +31,15 @@ def test_parts_give_the_ids_of_whole_texts(tokenizer_json):
         assert sum((tokenizer.encode(p).ids for p in token_files.slices(text, 5)), []) == tokenizer.encode(text).ids
 
 
+def test_each_word_and_mark_is_encoded_once(tokenizer_json):
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    encoder = token_files.ByteLevelEncoder(tokenizer)
+    encoder.encode(["Été, là.\nOn", "là. là, Été.\nÉté", "“où” “où”"])
+    assert set(encoder.known) == {"Été", ",", " là", ".", "\n", "On", "là", " Été", "“où”", " “où”"}
+    around = [f"a{c}, {c} b{c}\n{c}.{c}  {c}\n\n{c}" for c in map(chr, [*range(0x600), *range(0x1680, 0x1690), *range(0x2000, 0x2070), *range(0x3000, 0x3050)])]
+    assert [x.tolist() for x in encoder.encode(around)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in around]
+
+
 @pytest.mark.parametrize("sizes", [[1], [4, 4, 8], [3, 5000, 1, 1, 1], [1] * 3000, [1024, 1024, 7]])
 def test_sequences_and_documents_come_back(tmp_path, monkeypatch, sizes):
     monkeypatch.setattr(token_files, "TOGETHER", 8)
